@@ -20,3 +20,15 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left", max_row
     n = small.count()
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on=on, how=how)
+
+
+def dimension_product(entities: DataFrame, dimension: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """Every entity paired with every row of a small listing (e.g. all datasources).
+
+    The listing is checked to be small and broadcast, so the product is built
+    where the entities are, one output row per pair and nothing shuffled.
+    """
+    n = dimension.count()
+    if n > max_rows:
+        raise ValueError(f"listing of {n} rows is too large to pair with every entity (limit {max_rows})")
+    return entities.crossJoin(F.broadcast(dimension))
