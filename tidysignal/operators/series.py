@@ -18,7 +18,7 @@ SERIES_KEYS = ("entityType", "entityCode", "datasource", "from", "until", "step"
 
 # How many levels below ``data`` the search looks for series objects.  Payloads
 # put them at depth 2 (a list of lists); wrappers add one or two levels.
-MAX_SEARCH_DEPTH = 8
+MAX_SEARCH_DEPTH = 6
 
 
 def _is_series(node: Column) -> Column:

@@ -14,6 +14,7 @@ from tidysignal.operators import series as S
 from tidysignal.operators.joins import dimension_product
 from tidysignal.plans.discovery import discovered_entities, parse_datasource_listing
 from tidysignal.plans.long_table import parsed_payloads
+from tidysignal.session import materialize
 from tidysignal.sources.tables import read_table
 
 
@@ -41,7 +42,7 @@ def infer_coverage(
 ) -> DataFrame:
     """Coverage per entity and datasource inferred from the landed points."""
     now = now or as_of(spark, root)
-    return CV.infer_coverage(coverage_points(spark, root), now, recent_days, floor_year)
+    return materialize(CV.infer_coverage(coverage_points(spark, root), now, recent_days, floor_year))
 
 
 def catalog_entities(spark: SparkSession, root: str, limit: int | None = None, include_optional: bool = False):
@@ -54,7 +55,7 @@ def catalog_product(spark: SparkSession, root: str, limit: int | None = None, in
     ds = parse_datasource_listing(spark, root).select(
         F.col("datasource").alias("metric"), F.col("name").alias("metric_name"), F.col("units").alias("unit")
     )
-    return dimension_product(catalog_entities(spark, root, limit, include_optional), ds)
+    return materialize(dimension_product(catalog_entities(spark, root, limit, include_optional), ds))
 
 
 def merged_coverage(
@@ -91,7 +92,7 @@ def build_entity_catalog(
     product = catalog_product(spark, root, limit, include_optional)
     cov = merged_coverage(spark, root, now, refresh, limit)
     out = product.join(cov, CV.COVERAGE_KEY, "left")
-    return out.select(
+    return materialize(out.select(
         "level",
         "entity_type",
         "entity_id",
@@ -112,7 +113,7 @@ def build_entity_catalog(
         "coverage_method",
         "coverage_checked_at_utc",
         "coverage_source",
-    )
+    ))
 
 
 def coverage_status_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs need regardless of who built the session: all times are UTC,
 # and a JSON object that repeats a key keeps its last value (as Python's json does).
@@ -33,7 +34,26 @@ def configure_session(spark: SparkSession) -> SparkSession:
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
-        return conf_dir
-    return spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(conf_dir)
+        return sc.getCheckpointDir()
+    return None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate table once and cut its lineage.
+
+    With a checkpoint folder named by the cluster the table is written there
+    (reliable: survives lost executors).  Without one it is persisted to memory
+    and disk, and its lineage stays available to recompute lost blocks.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
