@@ -122,11 +122,26 @@ def dimension_json(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(F.col("source_fields_json").alias("dimensions_json")).distinct()
 
 
-def point_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched point rows before de-duplication, with position and repeat-risk columns."""
-    series = S.series_with_headers(parsed_payloads(spark, root))
+def point_rows(spark: SparkSession, root: str, window: tuple | None = None, payloads: DataFrame | None = None) -> DataFrame:
+    """Enriched point rows before de-duplication, with position and repeat-risk columns.
+
+    ``window`` = (start_epoch, end_epoch) keeps only points in [start, end): whole
+    series outside it are dropped before their points are exploded, and points
+    outside it before they are expanded.  ``payloads`` replaces the landed table
+    (for incremental batches).
+    """
+    source = P.parsed_payloads(payloads) if payloads is not None else parsed_payloads(spark, root)
+    series = S.series_with_headers(source)
+    if window is not None:
+        lo, hi = window
+        last = F.col("from_ts") + (F.coalesce(F.size("values"), F.lit(0)) - 1) * F.col("step_seconds")
+        series = series.where((F.col("from_ts") < hi) & (last >= lo))
     series = E.enrich_series(series, entity_metadata(spark, root))
-    rows = X.expand_points(S.explode_points(series))
+    points = S.explode_points(series)
+    if window is not None:
+        t = F.unix_timestamp("timestamp_utc")
+        points = points.where((t >= lo) & (t < hi))
+    rows = X.expand_points(points)
     rows = E.attach_units(rows, parse_datasource_listing(spark, root))
     return rows.withColumn("repeat_risk", F.col("series_repeats") | F.col("point_repeats")).select(
         "payload_id", *D.ORDINAL, *D.LONG_COLUMNS, "repeat_risk"
@@ -157,9 +172,9 @@ def collapse_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return D.collapse_exact_duplicates(point_rows(spark, root))
 
 
-def long_table(spark: SparkSession, root: str) -> DataFrame:
+def long_table(spark: SparkSession, root: str, window: tuple | None = None) -> DataFrame:
     """The long table: one row per point key with its winner and competitor count."""
-    return D.dedupe_long_keys(point_rows(spark, root))
+    return D.dedupe_long_keys(point_rows(spark, root, window))
 
 
 def build_long_table(spark: SparkSession, root: str) -> DataFrame:
