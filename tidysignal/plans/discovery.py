@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidysignal.functions import text as T
 from tidysignal.operators import catalog as C
+from tidysignal.sources import coverage_cache as CC
 from tidysignal.sources import listings as L
 from tidysignal.sources.tables import read_table
 
@@ -75,3 +78,20 @@ def entity_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Names and parents per (level, entity_id) used to enrich points."""
     countries, regions = discovered_entities(spark, root)
     return C.entity_metadata(countries, regions)
+
+
+def read_coverage_cache(spark: SparkSession, root: str) -> DataFrame:
+    """Typed records of the stored coverage cache."""
+    return CC.read_coverage_cache(read_table(spark, root, "coverage_cache"))
+
+
+def parse_checked_times(spark: SparkSession, root: str) -> DataFrame:
+    """Check times of the cached coverage records as UTC timestamps, with a parse-error flag."""
+    return CC.parse_checked_times(read_table(spark, root, "coverage_cache"))
+
+
+def sanitize_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Path-safe label of every distinct entity name in the listing pages."""
+    names = L.entity_listing_rows(read_table(spark, root, "entity_pages")).select("name")
+    distinct = names.where(F.col("name").isNotNull()).distinct()
+    return distinct.select("name", T.sanitize(F.col("name")).alias("label"))

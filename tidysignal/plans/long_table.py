@@ -193,3 +193,19 @@ def write_long_table(long: DataFrame, path: str) -> None:
 
 def write_quarantine(quarantine: DataFrame, path: str) -> None:
     quarantine.write.mode("overwrite").parquet(path)
+
+
+# The file listing stated in SQL over the landed payload table, used as a test oracle.
+SCAN_PAYLOAD_FILES_SQL = r"""
+SELECT payload_id,
+       raw_file,
+       CASE WHEN len(string_split(raw_file, '/')) >= 4 THEN string_split(raw_file, '/')[1] END AS level,
+       CASE WHEN len(string_split(raw_file, '/')) >= 4 THEN string_split(raw_file, '/')[2] END AS datasource_dir,
+       CASE WHEN len(string_split(raw_file, '/')) >= 4 THEN string_split(raw_file, '/')[3] END AS entity_dir,
+       CASE WHEN regexp_matches(raw_file, '(^|/)[0-9]+_[0-9]+\.json$')
+            THEN CAST(regexp_extract(raw_file, '([0-9]+)_([0-9]+)\.json$', 1) AS BIGINT) END AS raw_window_start_ts,
+       CASE WHEN regexp_matches(raw_file, '(^|/)[0-9]+_[0-9]+\.json$')
+            THEN CAST(regexp_extract(raw_file, '([0-9]+)_([0-9]+)\.json$', 2) AS BIGINT) END AS raw_window_end_ts
+FROM payloads
+WHERE raw_file LIKE '%.json'
+"""

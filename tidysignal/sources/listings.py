@@ -134,3 +134,27 @@ def parse_datasource_listing(pages: DataFrame) -> DataFrame:
     )
     first = rows.groupBy("datasource").agg(F.min_by(F.struct("name", "units"), F.col("pos")).alias("r"))
     return first.select("datasource", "r.name", "r.units").orderBy("datasource")
+
+
+# The datasource dimension stated in SQL over the landed listing pages, used as a test oracle.
+PARSE_DATASOURCE_LISTING_SQL = """
+WITH latest AS (
+  SELECT body FROM datasource_pages ORDER BY fetched_at DESC, page_id DESC LIMIT 1
+),
+items AS (
+  SELECT i, json_extract(body, '$.data[' || i || ']') AS e
+  FROM latest, range(CAST(json_array_length(body, '$.data') AS BIGINT)) AS r(i)
+),
+objects AS (
+  SELECT i,
+         coalesce(json_extract_string(e, '$.datasource'), '') AS datasource,
+         json_extract_string(e, '$.name') AS name,
+         json_extract_string(e, '$.units') AS units
+  FROM items
+  WHERE json_type(e) = 'OBJECT'
+)
+SELECT datasource, name, units
+FROM (SELECT *, row_number() OVER (PARTITION BY datasource ORDER BY i) AS rn FROM objects)
+WHERE rn = 1
+ORDER BY datasource
+"""
