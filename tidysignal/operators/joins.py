@@ -32,3 +32,18 @@ def dimension_product(entities: DataFrame, dimension: DataFrame, max_rows: int =
     if n > max_rows:
         raise ValueError(f"listing of {n} rows is too large to pair with every entity (limit {max_rows})")
     return entities.crossJoin(F.broadcast(dimension))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (series keys may hold NULL parts).
+
+    The right side's keys are renamed first, so the join is well defined even
+    when both sides derive from the same DataFrame; the output keeps the left
+    side's key columns once.
+    """
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys]
+    joined = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
+        return joined
+    return joined.drop(*[f"__r_{k}" for k in keys])
