@@ -202,35 +202,45 @@ def point_rows(point: Column, base: Column) -> Column:
 def expand_points(points: DataFrame) -> DataFrame:
     """Point rows (from explode_points) to one row per (item, measure).
 
-    ``point_shape`` is scalar, list (non-empty) or object.  ``key_pos`` numbers
-    the rows of one item from 0.  ``point_repeats`` marks points whose rows repeat
-    a (metric, variant) pair, for example two list items with the same
-    dimensions; only such points can give exact repeats inside one series.
+    ``point_shape`` is scalar, list (non-empty) or object.  Scalar points, the
+    bulk of most payloads, take a flat path of code-generated expressions: no
+    array is built for them.  Lists and objects build their rows with
+    higher-order functions and are exploded; ``explode_outer`` keeps the scalar
+    points as one row each.  ``key_pos`` numbers the rows of one item from 0.
+    ``point_repeats`` marks points whose rows repeat a (metric, variant) pair,
+    for example two list items with the same dimensions; only such points can
+    give exact repeats inside one series.
     """
-    arr = V.as_array(F.col("point"))
-    staged = points.select(
-        "*",
-        arr.alias("point_items"),
-    ).select(
-        "*",
-        F.when(F.col("point_items").isNull(), V.as_object(F.col("point"))).alias("point_object"),
-    )
-    shape = (
-        F.when(F.size("point_items") > 0, F.lit("list"))
-        .when(F.col("point_object").isNotNull(), F.lit("object"))
-        .otherwise(F.lit("scalar"))
-    )
-    shaped = staged.withColumn("point_shape", shape)
+    t = F.col("point_type")
+    typed = points.withColumn("point_type", F.schema_of_variant("point"))
+    is_list = t.startswith("ARRAY") & (F.size(V.as_array(F.col("point"))) > 0)
+    shape = F.when(is_list, F.lit("list")).when(t.startswith("OBJECT"), F.lit("object")).otherwise(F.lit("scalar"))
+    shaped = typed.withColumn("point_shape", shape)
     base = F.col("metric_base")
-    rows = (
-        F.when(F.col("point_shape") == "list", list_rows(F.col("point_items"), base))
-        .when(F.col("point_shape") == "object", object_rows(F.col("point_object"), base, F.lit(0)))
-        .otherwise(scalar_point_rows(F.col("point"), F.schema_of_variant("point"), base))
+    complex_rows = F.when(F.col("point_shape") == "list", list_rows(V.as_array(F.col("point")), base)).when(
+        F.col("point_shape") == "object", object_rows(V.as_object(F.col("point")), base, F.lit(0))
     )
-    with_rows = shaped.withColumn("prows", rows).drop("point", "point_items", "point_object")
+    with_rows = shaped.withColumn("prows", complex_rows)
     keys = F.transform("prows", lambda r: F.concat_ws("\u0001", r["metric"], r["series_variant"]))
-    repeats = F.when(F.col("point_shape") == "scalar", F.lit(False)).otherwise(
-        F.size(F.array_distinct(keys)) < F.size("prows")
+    repeats = F.coalesce(F.size(F.array_distinct(keys)) < F.size("prows"), F.lit(False))
+    exploded = with_rows.withColumn("point_repeats", repeats).select("*", F.explode_outer("prows").alias("r"))
+
+    scalar = F.col("point_shape") == "scalar"
+    number = _is_measure_type(t) & (t != "VOID")
+    raw_type = (
+        F.when(t == "STRING", F.lit(RAW_TYPE_JSON["string"]))
+        .when(t == "BOOLEAN", F.lit(RAW_TYPE_JSON["boolean"]))
+        .otherwise(F.lit(EMPTY_JSON))
     )
-    flagged = with_rows.withColumn("point_repeats", repeats)
-    return flagged.select("*", F.inline("prows")).drop("prows")
+    fields = {
+        "item_pos": F.lit(0).cast("int"),
+        "key_pos": F.lit(0).cast("int"),
+        "metric": base,
+        "value": F.when(number, F.try_variant_get(F.col("point"), "$", "double")),
+        "series_variant": F.lit(""),
+        "source_fields_json": raw_type,
+        "item_kind": F.lit("scalar"),
+    }
+    out = [F.when(scalar, expr).otherwise(F.col(f"r.{name}")).alias(name) for name, expr in fields.items()]
+    keep = [c for c in exploded.columns if c not in ("point", "point_type", "prows", "r")]
+    return exploded.select(*keep, *out)

@@ -25,13 +25,15 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left", max_row
 def dimension_product(entities: DataFrame, dimension: DataFrame, max_rows: int = 10_000) -> DataFrame:
     """Every entity paired with every row of a small listing (e.g. all datasources).
 
-    The listing is checked to be small and broadcast, so the product is built
-    where the entities are, one output row per pair and nothing shuffled.
+    The listing's size is checked and it is broadcast on a constant key, so the
+    output grows linearly with the entities (times a bounded factor), is built
+    where the entities are, and nothing is shuffled.
     """
     n = dimension.count()
     if n > max_rows:
         raise ValueError(f"listing of {n} rows is too large to pair with every entity (limit {max_rows})")
-    return entities.crossJoin(F.broadcast(dimension))
+    key = "__pair_key"
+    return entities.withColumn(key, F.lit(0)).join(F.broadcast(dimension.withColumn(key, F.lit(0))), key).drop(key)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

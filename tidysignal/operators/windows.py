@@ -278,16 +278,21 @@ def plan_windows(
 
 
 def load_counters(targets: DataFrame, plan: DataFrame, dry_run: bool = True) -> DataFrame:
-    """Targets, planned, written, skipped, dry-run windows and errors of one load run (one row)."""
-    n_targets = targets.select(*TARGET).distinct().agg(F.count(F.lit(1)).alias("targets"))
-    counts = plan.agg(
-        F.count(F.lit(1)).alias("planned"),
-        F.count_if(F.col("status") == "skipped").alias("skipped"),
-        F.count_if(F.col("status") == "error").alias("errors"),
-        F.count_if(F.col("status") == "planned").alias("pending"),
+    """Targets, planned, written, skipped, dry-run windows and errors of one load run (one row).
+
+    Distinct targets and plan rows are tagged and counted in one aggregation.
+    """
+    tagged = targets.select(*TARGET).distinct().select(F.lit("target").alias("kind"), F.lit(None).cast("string").alias("status"))
+    tagged = tagged.unionByName(plan.select(F.lit("window").alias("kind"), "status"))
+    window = F.col("kind") == "window"
+    counts = tagged.agg(
+        F.count_if(F.col("kind") == "target").alias("targets"),
+        F.count_if(window).alias("planned"),
+        F.count_if(window & (F.col("status") == "skipped")).alias("skipped"),
+        F.count_if(window & (F.col("status") == "error")).alias("errors"),
+        F.count_if(window & (F.col("status") == "planned")).alias("pending"),
     )
-    both = n_targets.crossJoin(counts)
-    return both.select(
+    return counts.select(
         F.col("targets").cast("bigint"),
         F.col("planned").cast("bigint"),
         (F.lit(0) if dry_run else F.col("pending")).cast("bigint").alias("written"),
