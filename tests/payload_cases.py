@@ -97,3 +97,15 @@ def case_payloads():
          envelope([[series([7], code="8", etype="region", datasource="m"), series([7], code="8", etype="region", datasource="m")]])),
     ]
     return rows + extra
+
+
+def deep_payloads():
+    """Series wrapped six times (twelve levels) deep and has-data lists nested five levels deep (made up for the tests)."""
+    import datetime as dt
+
+    t = dt.datetime(2026, 1, 1)
+    node = series([[[[[[None]]]]], [[[[[0]]]]], [[[[["x"]]]]], [[[[[{}]]]]], [[[[[{"a": None}]]]]]],
+                  datasource="m", code="D1")
+    for _ in range(6):
+        node = {"wrap": [node]}
+    return [(200, "country/m/D1/1700000000_1700003000.json", t, envelope([node]))]

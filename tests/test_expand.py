@@ -83,3 +83,13 @@ def test_labels_and_dimensions(spark, root):
     assert labels[("{}", 0)] == "item=0"
     dims = {r.dimensions_json for r in LT.dimension_json(spark, root).collect()}
     assert '{"flag":true,"n":null,"o":{"z":1}}' in dims
+
+
+def test_deep_nesting(spark, tmp_path):
+    from tests.payload_cases import deep_payloads
+
+    deep_root = write_tables(spark, str(tmp_path), deep_payloads())
+    found = LT.find_series_objects(spark, deep_root).collect()
+    assert [(r.series_pos, r.entity_code) for r in found] == [(0, "D1")]
+    flags = [r.has_data for r in LT.point_has_data(spark, deep_root).orderBy("point_pos").collect()]
+    assert flags == [False, True, False, False, True]

@@ -68,28 +68,29 @@ def as_bigint(v: Column) -> Column:
     return F.try_variant_get(v, "$", "bigint")
 
 
+# JSON string literals, blanked before a list is searched for data.
+_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+
+# After blanking strings, a digit (a number), true/false, or an object with a
+# member ({"" ...) is data; nulls, empty lists and empty objects are not.
+_DATA_TOKEN = r'[0-9]|true|false|\{""'
+
+
 def has_data(v: Column) -> Column:
     """Coverage rule: numbers and booleans carry data, strings and nulls do not,
-    an object carries data when it has a member, a list when any element does.
+    an object carries data when it has a member, a list when any element does,
+    at any nesting depth.
 
-    The list test looks through nested lists to the depth payloads use (three
-    levels); deeper nesting is treated as a single element test at that depth.
+    A list is tested on its JSON text with string contents blanked: what is
+    left holds a digit, ``true``/``false`` or a non-empty object exactly when
+    some element at some depth carries data.
     """
-
-    def scalar_or_object(x: Column) -> Column:
-        s = F.schema_of_variant(x)
-        return (
-            F.when(s.isin("VOID", "STRING"), F.lit(False))
-            .when(s.startswith("OBJECT"), F.size(as_object(x)) > 0)
-            .when(s.startswith("ARRAY"), F.lit(None))
-            .otherwise(F.lit(True))
-        )
-
-    def level(x: Column, depth: int) -> Column:
-        direct = scalar_or_object(x)
-        if depth == 0:
-            return F.coalesce(direct, F.lit(False))
-        nested = F.exists(F.coalesce(as_array(x), F.array()), lambda e: level(e, depth - 1))
-        return F.coalesce(direct, nested)
-
-    return F.coalesce(level(v, 3), F.lit(False))
+    s = F.schema_of_variant(v)
+    blanked = F.regexp_replace(F.to_json(v), _JSON_STRING, '""')
+    return F.coalesce(
+        F.when(s.isin("VOID", "STRING"), F.lit(False))
+        .when(s.startswith("OBJECT"), F.size(as_object(v)) > 0)
+        .when(s.startswith("ARRAY"), blanked.rlike(_DATA_TOKEN))
+        .otherwise(F.lit(True)),
+        F.lit(False),
+    )

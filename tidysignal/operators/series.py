@@ -16,9 +16,13 @@ from tidysignal.functions import variant as V
 # Keys an object must hold (present, even if null) to count as a series.
 SERIES_KEYS = ("entityType", "entityCode", "datasource", "from", "until", "step", "values")
 
-# How many levels below ``data`` the search looks for series objects.  Payloads
-# put them at depth 2 (a list of lists); wrappers add one or two levels.
+# Levels below ``data`` searched in the fast pass.  Payloads put series at
+# depth 2 (a list of lists); wrappers add one or two levels.  A document with
+# containers still unsearched after the fast pass is searched on, down to
+# DEEP_SEARCH_DEPTH levels (each level is a nested higher-order function, and
+# Spark's analyzer bounds how deep those may nest).
 MAX_SEARCH_DEPTH = 6
+DEEP_SEARCH_DEPTH = 16
 
 
 def _is_series(node: Column) -> Column:
@@ -38,15 +42,9 @@ def _children(node: Column) -> Column:
     )
 
 
-def series_array(data: Column) -> Column:
-    """All series objects below ``data`` in pre-order, as an array of VARIANT.
-
-    Each step replaces every non-series node with its children in order and
-    keeps series nodes in place, so after the last step the array lists the
-    series in document order.  A series is not searched further.
-    """
-    level = F.array(F.struct(data.alias("n"), _is_series(data).alias("s")))
-    for _ in range(MAX_SEARCH_DEPTH):
+def _descend(level: Column, steps: int) -> Column:
+    """Replace every non-series node by its children, ``steps`` times, keeping order."""
+    for _ in range(steps):
         level = F.flatten(
             F.transform(
                 level,
@@ -55,7 +53,31 @@ def series_array(data: Column) -> Column:
                 ),
             )
         )
-    return F.transform(F.filter(level, lambda x: x["s"]), lambda x: x["n"])
+    return level
+
+
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``."""
+    return F.transform(F.array(value), body)[0]
+
+
+def series_array(data: Column) -> Column:
+    """All series objects below ``data`` in pre-order, as an array of VARIANT.
+
+    Each step replaces every non-series node with its children in order and
+    keeps series nodes in place, so after the last step the array lists the
+    series in document order.  A series is not searched further.
+    """
+    start = F.array(F.struct(data.alias("n"), _is_series(data).alias("s")))
+
+    def finish(level: Column) -> Column:
+        return F.transform(F.filter(level, lambda x: x["s"]), lambda x: x["n"])
+
+    def after_fast(level: Column) -> Column:
+        pending = F.exists(level, lambda x: ~x["s"] & (F.size(_children(x["n"])) > 0))
+        return F.when(pending, finish(_descend(level, DEEP_SEARCH_DEPTH - MAX_SEARCH_DEPTH))).otherwise(finish(level))
+
+    return _let(_descend(start, MAX_SEARCH_DEPTH), after_fast)
 
 
 def _row_header_key(series: Column) -> Column:
