@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 LABEL_UNSAFE_RUN = r"[^A-Za-z0-9._=-]+"
 
 
+# A label that sanitizing leaves unchanged: only safe characters, no '_' at either end.
+LABEL_ALREADY_SAFE = r"^[A-Za-z0-9.=-](?:[A-Za-z0-9._=-]*[A-Za-z0-9.=-])?$"
+
+
 def sanitize(s: Column) -> Column:
-    """Path-safe label: unsafe runs to '_', '_' trimmed at both ends, empty -> 'unknown'."""
+    """Path-safe label: unsafe runs to '_', '_' trimmed at both ends, empty -> 'unknown'.
+
+    Most names (measure keys, dimension values) are already safe; one match
+    test lets them skip the two replacements.
+    """
     replaced = F.regexp_replace(s, LABEL_UNSAFE_RUN, "_")
     trimmed = F.regexp_replace(replaced, r"^_+|_+$", "")
-    return F.coalesce(F.nullif(trimmed, F.lit("")), F.lit("unknown"))
+    full = F.coalesce(F.nullif(trimmed, F.lit("")), F.lit("unknown"))
+    return F.when(s.rlike(LABEL_ALREADY_SAFE), s).otherwise(full)
 
 
 def strip_blanks(s: Column) -> Column:

@@ -101,7 +101,10 @@ def find_series(parsed: DataFrame) -> DataFrame:
     subtype, steps) occurs more than once in the same file: only such series can
     produce rows that repeat exactly inside one file.
     """
-    found = parsed.where("is_object").select(
+    # No filter on is_object here: a document that is not an object has no
+    # ``data`` member and yields no series, and a filter would be pushed below
+    # the parse and make every body parse twice.
+    found = parsed.select(
         "payload_id",
         "raw_file",
         "raw_window_start_ts",
