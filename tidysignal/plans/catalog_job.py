@@ -19,7 +19,7 @@ from tidysignal.sources.tables import read_table
 
 
 def as_of(spark: SparkSession, root: str) -> dt.datetime:
-    """Reference time of a run over landed data: the latest landing time (one scalar)."""
+    """Run time of a job over landed data: the latest landing time (one scalar)."""
     row = read_table(spark, root, "payloads").agg(F.max("landed_at").alias("t")).first()
     t = row.t if row and row.t else dt.datetime.now(dt.timezone.utc)
     return t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)
