@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) shipped to every executor.  Entity and datasource
-# listings hold thousands of rows at most; beyond the bound the join falls back
-# to a shuffled join that scales with both sides.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest dimension (in rows) shipped to every executor.  Entity metadata,
+# unit and coverage lookups are a few hundred bytes per row, so the bound keeps
+# a broadcast in the tens of megabytes; beyond it the join falls back to a
+# shuffled join that scales with both sides.
+MAX_BROADCAST_ROWS = 200_000
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
