@@ -1,26 +1,30 @@
 """Removal of passages that an earlier document holds too, by super-k-mer partitioning.
 
-A window is a run of 13 words.  Its minimiser is the word pair in it with the
-smallest hash, so equal windows have equal minimisers wherever they stand.
-Consecutive windows with one minimiser travel as one packed string to the bucket
-of that minimiser; there the windows are sorted, which brings equal ones together.
+A window is a run of 13 words.  Its minimiser is the four words in a row in it
+with the smallest hash, so equal windows have equal minimisers wherever they
+stand.  Consecutive windows with one minimiser travel as one packed string to the
+bucket of that minimiser; there the windows are sorted, which brings equal ones
+together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidysignal.llm.tables import documents, stored
 
 WINDOW = 13
+SEED_WORDS = 4
+BUCKET_BYTES = 16 << 20  # of text behind a bucket, on average
+RUNS_AT_ONCE = 150_000  # packed together by a task, copies among them combined
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 REMEMBERED = 500_000
 # A bit table tells "surely not" from "perhaps" at 8 MB whatever the input; a full one only lets more rows through.
@@ -44,21 +48,40 @@ def super_kmers(words: list[bytes], hashes: WordHashes, window: int = WINDOW) ->
     if len(words) < window:
         return
     single = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    pairs = (single[:-1] * MIXER + single[1:]) * MIXER
-    pairs ^= pairs >> np.uint64(32)
-    least = np.lib.stride_tricks.sliding_window_view(pairs, window - 1).min(axis=1)
+    seeds = single[: len(words) - SEED_WORDS + 1]
+    for k in range(1, SEED_WORDS):
+        seeds = (seeds * MIXER) ^ single[k : k + len(seeds)]
+    seeds = seeds * MIXER
+    seeds ^= seeds >> np.uint64(32)
+    least = np.lib.stride_tricks.sliding_window_view(seeds, window - SEED_WORDS + 1).min(axis=1)
     starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
     ends = np.r_[starts[1:], len(least)] + window - 1
     yield from zip(starts.tolist(), ends.tolist(), least[starts].view(np.int64).tolist())
 
 
-def _packed_runs(docs: DataFrame, window: int) -> DataFrame:
-    """Super-k-mers of all texts with the smallest and largest key among their documents; copies in a batch are combined."""
+def _bucket_rows(runs: dict[bytes, list[int]], buckets: int) -> pa.RecordBatch:
+    """One row per bucket: its runs and their numbers (minimiser, first and last key), compressed."""
+    numbers = np.array(list(runs.values()), np.int64).reshape(-1, 3)
+    texts = np.array([*runs, None], object)[:-1]
+    bucket = numbers[:, 0] % buckets
+    order = np.lexsort((numbers[:, 0], bucket))
+    own, starts = np.unique(bucket[order], return_index=True)
+    press = zstandard.ZstdCompressor(level=1).compress
+    parts = np.split(order, starts[1:]) if len(order) else []
+    columns = [
+        pa.array(own, pa.int64()),
+        pa.array([press(b"\n".join(texts[p])) for p in parts], pa.binary()),
+        pa.array([press(numbers[p].T.tobytes()) for p in parts], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, names=["bucket", "runs", "numbers"])
+
+
+def _packed_runs(docs: DataFrame, window: int, buckets: int) -> DataFrame:
+    """Super-k-mers of all texts by bucket, with the smallest and largest key among their documents."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, seen = WordHashes(), {}
         for batch in batches:
-            seen: dict[bytes, list[int]] = {}
             for key, text in zip(*(c.to_pylist() for c in batch.columns)):
                 words = text.encode().split()
                 for start, end, least in super_kmers(words, hashes, window):
@@ -70,10 +93,12 @@ def _packed_runs(docs: DataFrame, window: int) -> DataFrame:
                         known[1] = key
                     elif key > known[2]:
                         known[2] = key
-            columns = [pa.array(c, pa.int64()) for c in zip(*seen.values())] or [pa.array([], pa.int64())] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), *columns], names=["words", "least", "first", "last"])
+                if len(seen) >= RUNS_AT_ONCE:
+                    yield _bucket_rows(seen, buckets)
+                    seen = {}
+        yield _bucket_rows(seen, buckets)
 
-    return docs.mapInArrow(pack, "words binary, least long, first long, last long")
+    return docs.mapInArrow(pack, "bucket long, runs binary, numbers binary")
 
 
 def _windows(run: bytes, window: int) -> list[bytes]:
@@ -81,13 +106,11 @@ def _windows(run: bytes, window: int) -> list[bytes]:
     return [b" ".join(words[i : i + window]) for i in range(len(words) - window + 1)]
 
 
-def _first_holders(rows: list[tuple], window: int) -> Iterator[tuple[bytes, list[int]]]:
+def _first_holders(rows: list[tuple[bytes, int, int]], window: int) -> Iterator[tuple[bytes, list[int]]]:
     """For the packed runs of one minimiser: those with a window that an earlier document holds, and each window's first holder."""
-    if min(r[2] for r in rows) == max(r[3] for r in rows):
-        return
     runs: dict[bytes, list[int]] = {}
     places = []
-    for run, _, first, last in rows:
+    for run, first, last in rows:
         if run in runs:
             runs[run][0] = max(runs[run][0], last)
         else:
@@ -108,23 +131,22 @@ def _first_holders(rows: list[tuple], window: int) -> Iterator[tuple[bytes, list
 def _shared_runs(packed: DataFrame, window: int) -> DataFrame:
     """(run, holders): digest of each packed run with repeated windows, and the smallest key that holds each window."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> Iterator[tuple]:
-            for batch in batches:
-                yield from zip(*(c.to_pylist() for c in batch.columns))
-
+    def count(bucket: pa.Table) -> pa.Table:
+        unpack = zstandard.ZstdDecompressor().decompress
+        texts = [run for packed in bucket.column("runs").to_pylist() for run in unpack(packed).split(b"\n")]
+        numbers = [np.frombuffer(unpack(n), np.int64).reshape(3, -1) for n in bucket.column("numbers").to_pylist()]
+        least, first, last = np.concatenate(numbers, axis=1)
+        order = np.argsort(least, kind="stable")
+        starts = np.flatnonzero(np.r_[True, np.diff(least[order]) != 0])
+        several = np.minimum.reduceat(first[order], starts) < np.maximum.reduceat(last[order], starts)
         runs, holders = [], []
-        for _, same in groupby(rows(), itemgetter(1)):
-            for run, own in _first_holders(list(same), window):
+        for same in (part for part, shared in zip(np.split(order, starts[1:]), several) if shared):
+            for run, own in _first_holders([(texts[i], int(first[i]), int(last[i])) for i in same], window):
                 runs.append(xxhash.xxh128_digest(run))
                 holders.append(own)
-            if len(runs) >= 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(holders, pa.list_(pa.int64()))], names=["run", "holders"])
-                runs, holders = [], []
-        if runs:
-            yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(holders, pa.list_(pa.int64()))], names=["run", "holders"])
+        return pa.table({"run": pa.array(runs, pa.binary()), "holders": pa.array(holders, pa.list_(pa.int64()))})
 
-    return packed.repartition("least").sortWithinPartitions("least").mapInArrow(count, "run binary, holders array<long>")
+    return packed.groupBy("bucket").applyInArrow(count, "run binary, holders array<long>")
 
 
 def bit_of(digest: bytes) -> int:
@@ -215,7 +237,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
     and a null key comes after all others.  A null text has no words.
     """
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST_KEY)).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("body"))
-    shared = stored(_shared_runs(_packed_runs(rows, window), window), "shared-runs")
+    size = rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    shared = stored(_shared_runs(_packed_runs(rows, window, 1 + size // BUCKET_BYTES), window), "shared-runs")
     found = _occurrences(rows, bit_table(shared, "run"), window).join(shared, "run")
     repeated = F.expr("filter(transform(holders, (h, i) -> if(h < key, place + i, null)), s -> s is not null)")
     found = found.select("key", "text_id", repeated.alias("starts")).where("size(starts) > 0")
