@@ -23,10 +23,10 @@ from tidysignal.llm.tables import documents, stored
 
 WINDOW = 13
 SEED_WORDS = 4
-BUCKET_BYTES = 16 << 20  # of text behind a bucket, on average
-RUNS_AT_ONCE = 150_000  # packed together by a task, copies among them combined
+BUCKET_BYTES = 8 << 20  # of text behind a bucket, on average
+RUNS_AT_ONCE = 100_000  # packed together by a task, copies among them combined
 MIXER = np.uint64(0x9E3779B97F4A7C15)
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 # A bit table tells "surely not" from "perhaps" at 8 MB whatever the input; a full one only lets more rows through.
 TABLE_BITS = 1 << 26
 PART_BITS = 1 << 15
@@ -59,6 +59,11 @@ def super_kmers(words: list[bytes], hashes: WordHashes, window: int = WINDOW) ->
     yield from zip(starts.tolist(), ends.tolist(), least[starts].view(np.int64).tolist())
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch, made one at a time so that only one text is held twice."""
+    return (tuple(value.as_py() for value in row) for row in zip(*batch.columns))
+
+
 def _bucket_rows(runs: dict[bytes, list[int]], buckets: int) -> pa.RecordBatch:
     """One row per bucket: its runs and their numbers (minimiser, first and last key), compressed."""
     numbers = np.array(list(runs.values()), np.int64).reshape(-1, 3)
@@ -82,7 +87,7 @@ def _packed_runs(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), {}
         for batch in batches:
-            for key, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for key, text in _rows(batch):
                 words = text.encode().split()
                 for start, end, least in super_kmers(words, hashes, window):
                     run = b" ".join(words[start:end])
@@ -177,7 +182,7 @@ def _occurrences(docs: DataFrame, table: np.ndarray, window: int) -> DataFrame:
         hashes = WordHashes()
         for batch in batches:
             found = []
-            for key, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for key, text in _rows(batch):
                 body = text.encode()
                 words, text_id = body.split(), None
                 for start, end, _ in super_kmers(words, hashes, window):
@@ -192,41 +197,62 @@ def _occurrences(docs: DataFrame, table: np.ndarray, window: int) -> DataFrame:
     return docs.mapInArrow(find, "key long, text_id binary, place int, run binary")
 
 
-def _by_touch(docs: DataFrame, table: np.ndarray, touched: bool) -> DataFrame:
-    """Texts whose digest may be in the table, or those where it surely is not."""
+LEFT = "key long, n_words long, n_removed long, kept_text string"
+
+
+def _left_batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
+    columns = [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 4, kinds)]
+    return pa.RecordBatch.from_arrays(columns, names=["key", "n_words", "n_removed", "kept_text"])
+
+
+def _touched(docs: DataFrame, table: np.ndarray) -> DataFrame:
+    """The texts whose digest may be in the table."""
     shipped = docs.sparkSession.sparkContext.broadcast(table)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [xxhash.xxh128_digest(t.encode()) for t in batch.column(1).to_pylist()]
-            mask = pa.array([is_set(shipped.value, i) == touched for i in ids], pa.bool_())
+            ids = [xxhash.xxh128_digest(body.as_py().encode()) for body in batch.column(1)]
+            mask = pa.array([is_set(shipped.value, i) for i in ids], pa.bool_())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], names=["key", "body", "text_id"]).filter(mask)
 
     return docs.mapInArrow(choose, "key long, body string, text_id binary")
 
 
+def _whole(docs: DataFrame, table: np.ndarray) -> DataFrame:
+    """The words of the texts whose digest is surely not in the table."""
+    shipped = docs.sparkSession.sparkContext.broadcast(table)
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for key, text in _rows(batch):
+                body = text.encode()
+                if not is_set(shipped.value, xxhash.xxh128_digest(body)):
+                    words = body.split()
+                    rows.append((key, len(words), 0, b" ".join(words).decode()))
+            yield _left_batch(rows)
+
+    return docs.mapInArrow(pass_on, LEFT)
+
+
 def _cut(texts: DataFrame, window: int) -> DataFrame:
     """The words of each ``body`` left after those in the windows that begin at ``starts`` went."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, body, starts in zip(*(c.to_pylist() for c in batch.columns)):
-                words = body.encode().split()
+            for key, body, starts in _rows(batch):
+                words = left = body.encode().split()
                 if starts:
                     edges = np.zeros(len(words) + 1, np.int64)
                     np.add.at(edges, starts, 1)
                     np.add.at(edges, np.array(starts) + window, -1)
                     left = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0).tolist()]
-                else:
-                    left = words
                 rows.append((key, len(words), len(words) - len(left), b" ".join(left).decode()))
-            columns = list(zip(*rows)) or [[]] * 4
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
-            names = ["key", "n_words", "n_removed", "kept_text"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+            yield _left_batch(rows)
 
-    return texts.mapInArrow(cut, "key long, n_words long, n_removed long, kept_text string")
+    return texts.mapInArrow(cut, LEFT)
 
 
 def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", window: int = WINDOW) -> DataFrame:
@@ -245,9 +271,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "do
     starts = F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")
     removals = stored(found.groupBy("key", "text_id").agg(starts), "removals")
     table = bit_table(removals, "text_id")
-    touched = _by_touch(rows, table, True).join(removals, ["key", "text_id"], "left").select("key", "body", "starts")
-    others = _by_touch(rows, table, False).select("key", "body", F.lit(None).cast("array<int>").alias("starts"))
-    left = _cut(touched, window).unionByName(_cut(others, window))
+    touched = _touched(rows, table).join(removals, ["key", "text_id"], "left").select("key", "body", "starts")
+    left = _cut(touched, window).unionByName(_whole(rows, table))
     return left.select(F.when(F.col("key") < LAST_KEY, F.col("key")).alias(key), "n_words", "n_removed", "kept_text")
 
 
