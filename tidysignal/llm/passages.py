@@ -26,7 +26,7 @@ SEED_WORDS = 4
 BUCKET_BYTES = 8 << 20  # of text behind a bucket, on average
 RUNS_AT_ONCE = 100_000  # packed together by a task, copies among them combined
 MIXER = np.uint64(0x9E3779B97F4A7C15)
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 # A bit table tells "surely not" from "perhaps" at 8 MB whatever the input; a full one only lets more rows through.
 TABLE_BITS = 1 << 26
 PART_BITS = 1 << 15
@@ -53,7 +53,10 @@ def super_kmers(words: list[bytes], hashes: WordHashes, window: int = WINDOW) ->
         seeds = (seeds * MIXER) ^ single[k : k + len(seeds)]
     seeds = seeds * MIXER
     seeds ^= seeds >> np.uint64(32)
-    least = np.lib.stride_tricks.sliding_window_view(seeds, window - SEED_WORDS + 1).min(axis=1)
+    least, span = seeds, 1
+    while span < window - SEED_WORDS + 1:  # minima of growing spans, each from two overlapping shorter ones
+        step = min(span, window - SEED_WORDS + 1 - span)
+        least, span = np.minimum(least[:-step], least[step:]), span + step
     starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
     ends = np.r_[starts[1:], len(least)] + window - 1
     yield from zip(starts.tolist(), ends.tolist(), least[starts].view(np.int64).tolist())
@@ -159,27 +162,27 @@ def bit_of(digest: bytes) -> int:
     return int.from_bytes(digest[:8], "big") % TABLE_BITS
 
 
-def bit_table(digests: DataFrame, column: str) -> np.ndarray:
+def bit_table(digests: DataFrame, column: str) -> bytes:
     """A table of TABLE_BITS bits with those of all digests set, gathered in parts that Spark combines."""
     bit = F.conv(F.hex(F.substring(column, 5, 4)), 16, 10).cast("long") % TABLE_BITS
     parts = digests.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / PART_BITS).alias("part"))
     table = np.zeros((TABLE_BITS // PART_BITS, PART_BITS // 8), np.uint8)
     for part in parts.agg(F.bitmap_construct_agg(F.col("bit") % PART_BITS).alias("bits")).toLocalIterator():
         table[part.part] = np.frombuffer(part.bits, np.uint8)
-    return table.ravel()
+    return table.tobytes()
 
 
-def is_set(table: np.ndarray, digest: bytes) -> bool:
+def is_set(table: bytes, digest: bytes) -> bool:
     bit = bit_of(digest)
     return bool(table[bit >> 3] >> (bit & 7) & 1)
 
 
-def _occurrences(docs: DataFrame, table: np.ndarray, window: int) -> DataFrame:
+def _occurrences(docs: DataFrame, table: bytes, window: int) -> DataFrame:
     """(key, text_id, place, run) of the super-k-mers whose digest may be in the table."""
     shipped = docs.sparkSession.sparkContext.broadcast(table)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, table = WordHashes(), shipped.value
         for batch in batches:
             found = []
             for key, text in _rows(batch):
@@ -187,7 +190,7 @@ def _occurrences(docs: DataFrame, table: np.ndarray, window: int) -> DataFrame:
                 words, text_id = body.split(), None
                 for start, end, _ in super_kmers(words, hashes, window):
                     run = xxhash.xxh128_digest(b" ".join(words[start:end]))
-                    if is_set(shipped.value, run):
+                    if is_set(table, run):
                         text_id = text_id or xxhash.xxh128_digest(body)
                         found.append((key, text_id, start, run))
             columns = list(zip(*found)) or [[]] * 4
@@ -206,7 +209,7 @@ def _left_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["key", "n_words", "n_removed", "kept_text"])
 
 
-def _touched(docs: DataFrame, table: np.ndarray) -> DataFrame:
+def _touched(docs: DataFrame, table: bytes) -> DataFrame:
     """The texts whose digest may be in the table."""
     shipped = docs.sparkSession.sparkContext.broadcast(table)
 
@@ -219,7 +222,7 @@ def _touched(docs: DataFrame, table: np.ndarray) -> DataFrame:
     return docs.mapInArrow(choose, "key long, body string, text_id binary")
 
 
-def _whole(docs: DataFrame, table: np.ndarray) -> DataFrame:
+def _whole(docs: DataFrame, table: bytes) -> DataFrame:
     """The words of the texts whose digest is surely not in the table."""
     shipped = docs.sparkSession.sparkContext.broadcast(table)
 
