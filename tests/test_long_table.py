@@ -1,12 +1,11 @@
-"""Long table: enrichment, exact collapse, key de-duplication, against a brute-force model."""
+"""Long table: enrichment, exact collapse, key de-duplication, against rows written by hand."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests import brute
-from tests.payload_cases import case_payloads
+from tests.payload_cases import EXPECTED, case_payloads
 from tests.tables import write_tables
 from tidysignal.operators import dedupe as D
 from tidysignal.plans import long_table as LT
@@ -37,13 +36,27 @@ def test_enrichment_and_units(spark, root):
     assert units[("unknown", "unknown")] is None
 
 
-def test_matches_brute_force(spark, root):
-    rows = []
-    for pid, raw_file, _, body in case_payloads():
-        rows += brute.payload_points(pid, raw_file, body)
+def test_rows_written_by_hand(spark, root):
+    start = 1_700_000_000
     expected = {
-        (k[0], k[1], k[2], k[3], k[4]): (w["value"], w["raw_file"], n)
-        for k, (w, n) in brute.dedupe(rows).items()
+        (start, "country", f"C{i:02d}", metric, variant): (value, f"country/m/C{i:02d}/1700000000_1700000600.json", 1)
+        for i, rows in enumerate(EXPECTED)
+        for metric, value, variant, _ in rows
+    }
+    first, second = "region/m/9/1700000000_1700001200.json", "region/m/9/1700001200_1700002400.json"
+    search = "country/query-vol/E3/100_200.json"
+    expected |= {
+        (start, "country", "E2", "m", ""): (5.0, "country/m/E2/odd-name.json", 1),
+        (start + 600, "country", "E2", "m", ""): (None, "country/m/E2/odd-name.json", 1),
+        (start, "country", "E3", "query-vol__SEARCH_WEB", ""): (1.5, search, 1),
+        (start + 600, "country", "E3", "query-vol__SEARCH_WEB", ""): (None, search, 1),
+        (start, "country", "E7", "unknown", ""): (1.0, "country/m/E7/100_200.json", 1),
+        (start + 600, "country", "E7", "unknown", ""): (2.0, "country/m/E7/100_200.json", 1),
+        (start, "region", "9", "m", ""): (1.0, first, 1),
+        (start + 600, "region", "9", "m", ""): (2.0, first, 1),
+        (start + 1200, "region", "9", "m", ""): (3.0, first, 2),
+        (start + 1800, "region", "9", "m", ""): (4.0, second, 1),
+        (start, "region", "8", "m", ""): (7.0, "region/m/8/1700000000_1700000600.json", 1),
     }
     got = {
         (int(r.timestamp_utc.timestamp()), r.level, r.entity_id, r.metric, r.series_variant): (r.value, r.raw_file, r.duplicate_key_count)

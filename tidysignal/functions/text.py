@@ -10,7 +10,7 @@ LABEL_UNSAFE_RUN = r"[^A-Za-z0-9._=-]+"
 
 
 # A label that sanitizing leaves unchanged: only safe characters, no '_' at either end.
-LABEL_ALREADY_SAFE = r"^[A-Za-z0-9.=-](?:[A-Za-z0-9._=-]*[A-Za-z0-9.=-])?$"
+LABEL_ALREADY_SAFE = r"^[A-Za-z0-9.=-](?:[A-Za-z0-9._=-]*[A-Za-z0-9.=-])?\z"
 
 
 def sanitize(s: Column) -> Column:
@@ -35,6 +35,9 @@ def series_label(metric: Column, variant: Column) -> Column:
     return F.when(F.coalesce(variant, F.lit("")) == "", metric).otherwise(F.concat_ws("__", metric, variant))
 
 
+# The last second of the year 9999; larger numbers are no epoch seconds.
+LAST_EPOCH = 253_402_300_799
+
 _NON_ASCII = r"[^\x{0}-\x{7F}]"
 
 
@@ -70,7 +73,8 @@ def parse_dateish(text: Column, end_of_day: bool = False) -> tuple[Column, Colum
     digits = s.rlike(r"^[0-9]+$")
     date_only = s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
     iso = s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$")
-    day = F.to_timestamp(F.to_date(s, "yyyy-MM-dd"))
+    day = F.try_to_timestamp(s, F.lit("yyyy-MM-dd"))
+    epoch = F.try_to_number(s, F.lit("9" * 18)).cast("bigint")
     iso_norm = F.regexp_replace(F.regexp_replace(s, "Z$", "+00:00"), " ", "T")
     has_zone = iso_norm.rlike(r"[+-][0-9]{2}:?[0-9]{2}$")
     iso_ts = F.when(has_zone, F.try_to_timestamp(iso_norm)).otherwise(
@@ -78,7 +82,7 @@ def parse_dateish(text: Column, end_of_day: bool = False) -> tuple[Column, Colum
     )
     ts = (
         F.when(s.isNull() | (s == ""), F.lit(None).cast("timestamp"))
-        .when(digits, F.timestamp_seconds(F.try_to_number(s, F.lit("9" * 18)).cast("bigint")))
+        .when(digits, F.timestamp_seconds(F.when(epoch <= LAST_EPOCH, epoch)))
         .when(date_only, day + F.expr("INTERVAL 23 HOURS 59 MINUTES 59 SECONDS") if end_of_day else day)
         .when(iso, iso_ts)
     )

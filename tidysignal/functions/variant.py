@@ -69,7 +69,7 @@ def as_bigint(v: Column) -> Column:
 
 
 # JSON string literals, blanked before a list is searched for data.
-_JSON_STRING = r'"(?:[^"\\]|\\.)*"'
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # After blanking strings, a digit (a number), true/false, or an object with a
 # member ({"" ...) is data; nulls, empty lists and empty objects are not.

@@ -52,7 +52,7 @@ def missing_countries(requested: DataFrame, pages: DataFrame, include_optional:
 
 def check_no_missing_countries(missing: DataFrame) -> None:
     """Fail a discovery run that asks for codes the listing does not contain."""
-    codes = sorted(r.iso2 for r in missing.limit(1000).collect())
+    codes = sorted(r.iso2 for r in missing.collect())
     if codes:
         raise ValueError(f"Requested country codes not found in the entity listing: {codes}")
 

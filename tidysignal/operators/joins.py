@@ -23,18 +23,13 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left", max_row
     return big.join(side, on=on, how=how)
 
 
-def dimension_product(entities: DataFrame, dimension: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Every entity paired with every row of a small listing (e.g. all datasources).
+def dimension_product(entities: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Every entity paired with every row of a listing (e.g. all datasources).
 
-    The listing's size is checked and it is broadcast on a constant key, so the
-    output grows linearly with the entities (times a bounded factor), is built
-    where the entities are, and nothing is shuffled.
+    The product is the result asked for.  Spark ships a small listing to the
+    entities and pairs partitions otherwise.
     """
-    n = dimension.count()
-    if n > max_rows:
-        raise ValueError(f"listing of {n} rows is too large to pair with every entity (limit {max_rows})")
-    key = "__pair_key"
-    return entities.withColumn(key, F.lit(0)).join(F.broadcast(dimension.withColumn(key, F.lit(0))), key).drop(key)
+    return entities.crossJoin(dimension)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -75,9 +75,9 @@ def file_window(raw_file: Column) -> tuple[Column, Column]:
     """(start, end) epoch seconds from a stem of exactly digits_digits, else both NULL."""
     stem_re = r"(?:^|/)([0-9]+)_([0-9]+)\.json$"
     ok = raw_file.rlike(stem_re)
-    start = F.when(ok, F.regexp_extract(raw_file, stem_re, 1).cast("bigint"))
-    end = F.when(ok, F.regexp_extract(raw_file, stem_re, 2).cast("bigint"))
-    return start, end
+    start = F.when(ok, F.regexp_extract(raw_file, stem_re, 1).try_cast("bigint"))
+    end = F.when(ok, F.regexp_extract(raw_file, stem_re, 2).try_cast("bigint"))
+    return F.when(end.isNotNull(), start), F.when(start.isNotNull(), end)
 
 
 def scan_payload_files(payloads: DataFrame) -> DataFrame:
@@ -120,11 +120,9 @@ def parsed_payloads(payloads: DataFrame) -> DataFrame:
             start.alias("raw_window_start_ts"),
             end.alias("raw_window_end_ts"),
             doc.alias("doc"),
-            F.substring("body", 1, 64).alias("body_head"),
         )
         .withColumn("parse_ok", F.col("doc").isNotNull())
-        .withColumn("is_object", F.col("parse_ok") & (F.regexp_extract("body_head", r"^\s*(.)", 1) == "{"))
-        .drop("body_head")
+        .withColumn("is_object", F.col("parse_ok") & F.schema_of_variant("doc").startswith("OBJECT"))
     )
 
 
