@@ -23,13 +23,16 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left", max_row
     return big.join(side, on=on, how=how)
 
 
-def dimension_product(entities: DataFrame, dimension: DataFrame) -> DataFrame:
+def dimension_product(entities: DataFrame, dimension: DataFrame, max_rows: int = 10_000) -> DataFrame:
     """Every entity paired with every row of a listing (e.g. all datasources).
 
-    The product is the result asked for.  Spark ships a small listing to the
-    entities and pairs partitions otherwise.
+    The product is the result asked for.  A listing of at most ``max_rows`` is
+    shipped to the entities, so nothing is shuffled; a longer one is left to Spark.
     """
-    return entities.crossJoin(dimension)
+    if dimension.count() > max_rows:
+        return entities.crossJoin(dimension)
+    key = "__pair_key"
+    return entities.withColumn(key, F.lit(0)).join(F.broadcast(dimension.withColumn(key, F.lit(0))), key).drop(key)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
