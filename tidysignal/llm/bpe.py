@@ -25,7 +25,7 @@ from tidysignal.llm.tables import add_from_text, documents
 
 VOCABULARY = "byte_bpe_50k.json"
 # Encoded pieces a task remembers; it starts afresh when the memory is full.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 LONGEST_REMEMBERED = 40  # characters
 LONG_TEXT = 1 << 20  # characters; beyond it pieces are encoded in portions
 PIECES_AT_ONCE = 100_000
