@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Stands for NaN, which VARIANT cannot hold: the largest double.  It counts as a number and as data; its value is NULL.
+NAN_MARK = "1.7976931348623157E308"
+
 NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 

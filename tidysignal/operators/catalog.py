@@ -90,7 +90,10 @@ def region_counts(countries: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def catalog_entities(countries: DataFrame, regions: DataFrame) -> DataFrame:
-    """Countries plus the regions whose parent is among them, in the catalog's entity shape."""
+    """Countries plus the regions whose parent is among them, in the catalog's entity shape, one row per entity.
+
+    A region listed under several countries is taken from the first of them by id.
+    """
     c = countries.select(
         F.lit("country").alias("level"),
         F.lit("country").alias("entity_type"),
@@ -103,7 +106,10 @@ def catalog_entities(countries: DataFrame, regions: DataFrame) -> DataFrame:
         "attrs_json",
     )
     parents = countries.select(F.col("entity_id").alias("parent_country_id"))
-    r = regions.join(F.broadcast(parents), "parent_country_id", "left_semi").select(
+    held = lookup_join(regions, parents, "parent_country_id", "left_semi")
+    columns = ["entity_name", "parent_country_id", "parent_country_name", "attrs_json"]
+    first = F.min_by(F.struct(*columns), F.struct("queried_country", "listing_order")).alias("r")
+    r = held.groupBy("entity_id").agg(first).select("entity_id", "r.*").select(
         F.lit("region").alias("level"),
         F.lit("region").alias("entity_type"),
         "entity_id",

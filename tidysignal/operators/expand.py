@@ -45,7 +45,7 @@ def _scalar_text(value: Column, t: Column) -> Column:
     return (
         F.when(t == "VOID", F.lit("None"))
         .when(t == "BOOLEAN", F.when(F.try_variant_get(value, "$", "boolean"), "True").otherwise("False"))
-        .otherwise(F.try_variant_get(value, "$", "string"))
+        .otherwise(F.replace(F.try_variant_get(value, "$", "string"), F.lit(V.NAN_MARK), F.lit("nan")))
     )
 
 
@@ -85,7 +85,9 @@ def variant_label_of(dims: Column, item_pos: Column) -> Column:
 def dimension_json_of(dims: Column) -> Column:
     """Canonical JSON of tagged dimensions: keys sorted at every depth, compact, ASCII only."""
     as_map = F.map_from_entries(F.transform(dims, lambda d: F.struct(d["k"], d["v"])))
-    return F.when(F.size(dims) == 0, F.lit(EMPTY_JSON)).otherwise(T.escape_non_ascii(F.to_json(as_map)))
+    return F.when(F.size(dims) == 0, F.lit(EMPTY_JSON)).otherwise(
+        F.replace(T.escape_non_ascii(F.to_json(as_map)), F.lit(V.NAN_MARK), F.lit("NaN"))
+    )
 
 
 def object_rows(obj: Column, base: Column, item_pos: Column) -> Column:
@@ -175,30 +177,6 @@ def list_rows(items: Column, base: Column) -> Column:
     return F.flatten(F.transform(items, item))
 
 
-def scalar_point_rows(point: Column, t: Column, base: Column) -> Column:
-    """The one row of a point that is null, a number, an empty list or another scalar."""
-    number = _is_measure_type(t) & (t != "VOID")
-    raw_type = (
-        F.when(t == "STRING", F.lit(RAW_TYPE_JSON["string"]))
-        .when(t == "BOOLEAN", F.lit(RAW_TYPE_JSON["boolean"]))
-        .otherwise(F.lit(EMPTY_JSON))
-    )
-    return F.array(
-        _row(F.lit(0), F.lit(0), base, F.when(number, F.try_variant_get(point, "$", "double")), F.lit(""), raw_type, F.lit("scalar"))
-    )
-
-
-def point_rows(point: Column, base: Column) -> Column:
-    """All rows of one point (any shape): array<struct<item_pos, metric, value, series_variant, ...>>."""
-    arr = V.as_array(point)
-    obj = V.as_object(point)
-    return (
-        F.when(F.size(arr) > 0, list_rows(arr, base))
-        .when(obj.isNotNull(), object_rows(obj, base, F.lit(0)))
-        .otherwise(scalar_point_rows(point, F.schema_of_variant(point), base))
-    )
-
-
 def expand_points(points: DataFrame) -> DataFrame:
     """Point rows (from explode_points) to one row per (item, measure).
 
@@ -243,4 +221,4 @@ def expand_points(points: DataFrame) -> DataFrame:
     }
     out = [F.when(scalar, expr).otherwise(F.col(f"r.{name}")).alias(name) for name, expr in fields.items()]
     keep = [c for c in exploded.columns if c not in ("point", "point_type", "prows", "r")]
-    return exploded.select(*keep, *out)
+    return exploded.select(*keep, *out).withColumn("value", F.nullif("value", F.lit(float(V.NAN_MARK))))

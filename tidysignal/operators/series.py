@@ -7,22 +7,23 @@ de-duplication step.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from tidysignal.functions import text as T
 from tidysignal.functions import variant as V
+from tidysignal.sources.payloads import parse_body
 
 # Keys an object must hold (present, even if null) to count as a series.
 SERIES_KEYS = ("entityType", "entityCode", "datasource", "from", "until", "step", "values")
 
-# Levels below ``data`` searched in the fast pass.  Payloads put series at
-# depth 2 (a list of lists); wrappers add one or two levels.  A document with
-# containers still unsearched after the fast pass is searched on, down to
-# DEEP_SEARCH_DEPTH levels (each level is a nested higher-order function, and
-# Spark's analyzer bounds how deep those may nest).
-MAX_SEARCH_DEPTH = 6
-DEEP_SEARCH_DEPTH = 16
+# Levels below ``data`` searched by expressions.  Payloads put series at depth 2
+# (a list of lists); wrappers add one or two levels.
+SEARCH_DEPTH = 6
 
 
 def _is_series(node: Column) -> Column:
@@ -42,42 +43,74 @@ def _children(node: Column) -> Column:
     )
 
 
-def _descend(level: Column, steps: int) -> Column:
-    """Replace every non-series node by its children, ``steps`` times, keeping order."""
-    for _ in range(steps):
-        level = F.flatten(
-            F.transform(
-                level,
-                lambda x: F.when(x["s"], F.array(x)).otherwise(
-                    F.transform(_children(x["n"]), lambda c: F.struct(c.alias("n"), _is_series(c).alias("s")))
-                ),
-            )
-        )
-    return level
-
-
 def _let(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body``."""
     return F.transform(F.array(value), body)[0]
 
 
-def series_array(data: Column) -> Column:
-    """All series objects below ``data`` in pre-order, as an array of VARIANT.
+def _parts(node: Column) -> Column:
+    """The children of a node, each with whether it is a series and whether it has siblings in an object."""
+    in_object = F.coalesce(F.size(V.as_object(node["n"])) > 1, F.lit(False)) | node["o"]
+    return _let(
+        F.struct(_children(node["n"]).alias("c"), in_object.alias("o")),
+        lambda p: F.transform(p["c"], lambda c: F.struct(c.alias("n"), _is_series(c).alias("s"), p["o"].alias("o"))),
+    )
+
 
-    Each step replaces every non-series node with its children in order and
-    keeps series nodes in place, so after the last step the array lists the
-    series in document order.  A series is not searched further.
+def _search(data: Column) -> Column:
+    """The series objects down to SEARCH_DEPTH levels, and whether these are all of them in document order.
+
+    Each step replaces every non-series node by its children and keeps series
+    in place.  VARIANT sorts the members of an object by name, so series below
+    an object with several members may stand in another order than in the text.
     """
-    start = F.array(F.struct(data.alias("n"), _is_series(data).alias("s")))
+    level = F.array(F.struct(data.alias("n"), _is_series(data).alias("s"), F.lit(False).alias("o")))
+    for _ in range(SEARCH_DEPTH):
+        level = F.flatten(F.transform(level, lambda x: F.when(x["s"], F.array(x)).otherwise(_parts(x))))
+    return _let(
+        level,
+        lambda found: F.struct(
+            F.transform(F.filter(found, lambda x: x["s"]), lambda x: x["n"]).alias("series"),
+            (~F.exists(found, lambda x: F.when(x["s"], x["o"]).otherwise(F.size(_children(x["n"])) > 0))).alias("complete"),
+        ),
+    )
+
 
-    def finish(level: Column) -> Column:
-        return F.transform(F.filter(level, lambda x: x["s"]), lambda x: x["n"])
+def series_texts(body: str) -> list[str] | None:
+    """The series objects below ``data`` at any depth, in document order; None for a text Python cannot read."""
+    try:
+        waiting = [json.loads(body)["data"]]
+    except ValueError:
+        return None
+    found = []
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, dict):
+            if node.keys() >= set(SERIES_KEYS):
+                found.append(json.dumps(node))
+                continue
+            node = list(node.values())
+        if isinstance(node, list):
+            waiting.extend(reversed(node))
+    return found
+
+
+def with_series(parsed: DataFrame) -> DataFrame:
+    """``parsed`` with ``all_series``: the series objects of each document in document order, as an array of VARIANT.
+
+    Expressions find them in documents of the usual shape.  Only the bodies of
+    the others, with deep wrappers or objects of several members around their
+    series, are sent to Python, which walks them to any depth.
+    """
 
-    def after_fast(level: Column) -> Column:
-        pending = F.exists(level, lambda x: ~x["s"] & (F.size(_children(x["n"])) > 0))
-        return F.when(pending, finish(_descend(level, DEEP_SEARCH_DEPTH - MAX_SEARCH_DEPTH))).otherwise(finish(level))
+    def walk(bodies: pd.Series) -> pd.Series:
+        return bodies.map(series_texts, na_action="ignore")
 
-    return _let(_descend(start, MAX_SEARCH_DEPTH), after_fast)
+    texts = F.pandas_udf(walk, ArrayType(StringType()))
+    searched = parsed.withColumn("search", _search(V.member(F.col("doc"), "data")))
+    walked = searched.withColumn("texts", texts(F.when(~F.col("search.complete"), F.col("body")))).drop("body")
+    in_order = F.when(F.col("texts").isNotNull(), F.transform("texts", parse_body)).otherwise(F.col("search.series"))
+    return walked.withColumn("all_series", in_order).drop("search", "texts")
 
 
 def _row_header_key(series: Column) -> Column:
@@ -104,13 +137,7 @@ def find_series(parsed: DataFrame) -> DataFrame:
     # No filter on is_object here: a document that is not an object has no
     # ``data`` member and yields no series, and a filter would be pushed below
     # the parse and make every body parse twice.
-    found = parsed.select(
-        "payload_id",
-        "raw_file",
-        "raw_window_start_ts",
-        "raw_window_end_ts",
-        series_array(V.member(F.col("doc"), "data")).alias("all_series"),
-    )
+    found = with_series(parsed)
     flags = _repeated_flags(F.transform("all_series", _row_header_key))
     return (
         found.select(
@@ -233,7 +260,7 @@ def payload_time_bounds(parsed: DataFrame) -> DataFrame:
     Computed inside each payload row with array functions, so no shuffle is needed.
     """
     flagged = F.transform(
-        series_array(V.member(F.col("doc"), "data")),
+        F.col("all_series"),
         lambda s: F.struct(
             _int_or_zero(s, "from").alias("f"),
             _int_or_zero(s, "step").alias("st"),
@@ -253,7 +280,7 @@ def payload_time_bounds(parsed: DataFrame) -> DataFrame:
         )
     )
     return (
-        parsed.where("is_object")
+        with_series(parsed).where("is_object")
         .select("payload_id", flagged.alias("flagged"))
         .select(
             "payload_id",

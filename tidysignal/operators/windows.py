@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidysignal.functions import text as T
 from tidysignal.operators.joins import lookup_join
+from tidysignal.session import materialize
 
 TARGET = ["level", "entity_id", "metric"]
 DAY = 86_400
@@ -37,10 +38,13 @@ def select_targets(catalog: DataFrame, level: str = "both", metrics=None, limit_
     df = df.groupBy(*TARGET).agg(F.min_by(F.struct(*cols), F.struct(*cols)).alias("r")).select(*TARGET, "r.*")
     if limit_entities is not None:
         n = max(0, int(limit_entities))
-        ents = df.select("level", "entity_id").distinct()
-        part = Window.partitionBy("level") if level in ("both", None) else Window.partitionBy(F.lit(1))
-        keep = ents.withColumn("r", F.row_number().over(part.orderBy("entity_id"))).where(F.col("r") <= n)
-        df = df.join(F.broadcast(keep.select("level", "entity_id")), ["level", "entity_id"], "left_semi")
+        keep = df.select("level", "entity_id").distinct()
+        if level in ("both", None):
+            rank = F.row_number().over(Window.partitionBy("level").orderBy("entity_id"))
+            keep = keep.withColumn("r", rank).where(F.col("r") <= n).drop("r")
+        else:
+            keep = keep.orderBy("entity_id").limit(n)
+        df = lookup_join(df, keep, ["level", "entity_id"], "left_semi")
     return df.select(
         "level",
         "entity_type",
@@ -54,12 +58,16 @@ def select_targets(catalog: DataFrame, level: str = "both", metrics=None, limit_
     )
 
 
-def last_processed(long: DataFrame) -> DataFrame:
-    """Latest loaded point time per (level, entity_id, datasource); derived metrics count for their datasource."""
+def last_processed(headers: DataFrame) -> DataFrame:
+    """Latest loaded point time per (level, entity_id, datasource); derived metrics count for their datasource.
+
+    A series header tells its last time, so no point is expanded.
+    """
+    last = F.col("from_ts") + (F.col("n_values") - 1) * F.col("step_seconds")
     return (
-        long.groupBy("level", "entity_id", F.col("datasource").alias("metric"))
-        .agg(F.max("timestamp_utc").alias("last_ts"))
-        .where(F.col("last_ts").isNotNull())
+        headers.where((F.col("step_seconds") > 0) & (F.col("n_values") > 0))
+        .groupBy(F.col("entity_type").alias("level"), "entity_id", F.col("datasource").alias("metric"))
+        .agg(F.timestamp_seconds(F.max(last)).alias("last_ts"))
     )
 
 
@@ -233,48 +241,50 @@ def adaptive_tiles(months: DataFrame, request_log: DataFrame, max_response_bytes
     return graded(m, "month", "split").unionByName(graded(w, "week", "split")).unionByName(graded(d, "day", "error"))
 
 
+FINER = {"month": "week", "week": "day"}
+GRAIN_SECONDS = {"week": 7 * DAY, "day": DAY}
+
+
+def _cut(windows: DataFrame, grain: str) -> DataFrame:
+    parts = tile_fixed(windows, GRAIN_SECONDS[grain])
+    return parts.select(*TARGET, F.col("sub_start").alias("window_start"), F.col("sub_end").alias("window_end"))
+
+
 def plan_windows(
-    months: DataFrame, payloads: DataFrame, request_log: DataFrame, overwrite: bool = False, max_response_bytes: int = 5_000_000
+    bounds: DataFrame,
+    payloads: DataFrame,
+    request_log: DataFrame,
+    overwrite: bool = False,
+    max_response_bytes: int = 5_000_000,
+    grain: str = "month",
 ) -> DataFrame:
-    """Dry-run plan: every attempted window with status planned, skipped, split or error.
+    """Dry-run plan: every attempted window with its grain and status planned, skipped, split or error.
 
-    A window already landed is skipped (unless overwrite) and never refined; a
-    too-large one is split into weeks, then days; a too-large day is an error.
+    Periods are cut into windows of ``grain`` (month, week or day).  A window
+    already landed is skipped unless ``overwrite``; one logged as too large is
+    split into finer windows, each judged alike; a too-large day is an error.
     """
-    attempted = adaptive_tiles(months, request_log, max_response_bytes)
-    stem, path = landing_path(F.col("level"), F.col("metric"), F.col("entity_id"), F.col("window_start"), F.col("window_end"))
-    with_path = attempted.withColumn("raw_file", path)
-    landed = existing_files(with_path, payloads)
-    flagged = with_path.join(landed, "raw_file", "left")
-    exists = F.coalesce(F.col("exists"), F.lit(False)) & F.lit(not overwrite)
-    flagged = flagged.withColumn("skip", exists)
-    # A skipped window is not fetched, so nothing below it is attempted.
-    parents = flagged.where(F.col("grain") != "day").select(
-        *TARGET,
-        F.col("grain").alias("parent_grain"),
-        F.col("window_start").alias("p_start"),
-        F.col("window_end").alias("p_end"),
-        F.col("skip").alias("p_skip"),
-    )
-    child_grain = {"week": "month", "day": "week"}
-    blocked = None
-    for grain, parent in child_grain.items():
-        c = flagged.where(F.col("grain") == grain).alias("c")
-        p = parents.where(F.col("parent_grain") == parent).alias("p")
-        cond = [F.col(f"c.{k}") == F.col(f"p.{k}") for k in TARGET] + [
-            F.col("c.window_start") >= F.col("p.p_start"),
-            F.col("c.window_start") < F.col("p.p_end"),
-            F.col("p.p_skip"),
-        ]
-        b = c.join(p, cond, "left_semi").select(*TARGET, "grain", "window_start")
-        blocked = b if blocked is None else blocked.unionByName(b)
-    kept = flagged.join(blocked, [*TARGET, "grain", "window_start"], "left_anti")
-    status = (
-        F.when(F.col("skip"), F.lit("skipped"))
-        .when(F.col("status") == "accepted", F.lit("planned"))
-        .otherwise(F.col("status"))
-    )
-    return kept.select(*TARGET, "window_start", "window_end", "raw_file", status.alias("status"), "grain")
+    large = too_large_windows(request_log, max_response_bytes)
+    if grain == "month":
+        windows = tile_months(bounds).select(*TARGET, "window_start", "window_end")
+    else:
+        windows = _cut(bounds.withColumnsRenamed({"period_start": "window_start", "period_end": "window_end"}), grain)
+    plan = None
+    while True:
+        _, path = landing_path(F.col("level"), F.col("metric"), F.col("entity_id"), F.col("window_start"), F.col("window_end"))
+        marked = _mark_large(windows.withColumn("raw_file", path), large, "window_start", "window_end")
+        flagged = marked if overwrite else marked.join(existing_files(marked, payloads), "raw_file", "left")
+        status = F.when(F.lit(False) if overwrite else F.col("exists"), "skipped").when(
+            F.col("too_large"), "split" if grain in FINER else "error"
+        ).otherwise("planned")
+        judged = materialize(
+            flagged.select(*TARGET, F.lit(grain).alias("grain"), "window_start", "window_end", "raw_file", status.alias("status"))
+        )
+        plan = judged if plan is None else plan.unionByName(judged)
+        if grain not in FINER:
+            return plan
+        grain = FINER[grain]
+        windows = _cut(judged.where("status = 'split'"), grain)
 
 
 def load_counters(targets: DataFrame, plan: DataFrame, dry_run: bool = True) -> DataFrame:

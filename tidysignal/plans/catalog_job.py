@@ -20,9 +20,10 @@ from tidysignal.sources.tables import read_table
 
 def as_of(spark: SparkSession, root: str) -> dt.datetime:
     """Run time of a job over landed data: the latest landing time (one scalar)."""
-    row = read_table(spark, root, "payloads").agg(F.max("landed_at").alias("t")).first()
-    t = row.t if row and row.t else dt.datetime.now(dt.timezone.utc)
-    return t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)
+    latest = read_table(spark, root, "payloads").agg(F.unix_micros(F.max(F.col("landed_at").cast("timestamp")))).first()[0]
+    if latest is None:
+        return dt.datetime.now(dt.timezone.utc)
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest)
 
 
 def coverage_points(spark: SparkSession, root: str) -> DataFrame:
@@ -59,10 +60,11 @@ def catalog_product(spark: SparkSession, root: str, limit: int | None = None, in
 
 
 def merged_coverage(
-    spark: SparkSession, root: str, now: dt.datetime | None = None, refresh: bool = False, limit: int | None = None
+    spark: SparkSession, root: str, now: dt.datetime | None = None, refresh: bool = False, keys: DataFrame | None = None
 ) -> DataFrame:
+    """Coverage of ``keys``, by default those of the whole catalog."""
     now = now or as_of(spark, root)
-    keys = catalog_product(spark, root, limit)
+    keys = catalog_product(spark, root) if keys is None else keys
     inferred = infer_coverage(spark, root, now)
     return CV.merge_coverage(keys, read_table(spark, root, "coverage_cache"), inferred, now, refresh)
 
@@ -90,7 +92,7 @@ def build_entity_catalog(
     """Requested countries and their regions x all datasources, with names, parents, units and coverage."""
     now = now or as_of(spark, root)
     product = catalog_product(spark, root, limit, include_optional)
-    cov = merged_coverage(spark, root, now, refresh, limit)
+    cov = merged_coverage(spark, root, now, refresh, product)
     out = product.join(cov, CV.COVERAGE_KEY, "left")
     return materialize(out.select(
         "level",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidysignal.operators import dedupe as D
 from tidysignal.operators import qa as Q
 from tidysignal.plans.catalog_job import as_of
+from tidysignal.plans.load_plan import plan_load_windows
 from tidysignal.plans.long_table import long_table
 
 
@@ -66,7 +67,7 @@ def closeout_run(
     build: bool = True,
     qa: bool = True,
 ) -> dict[str, str]:
-    """Rebuild the month's long rows (partitioned by level) and rerun QA on them; steps can be skipped.
+    """Plan the month's loads, rebuild its long rows (partitioned by level) and rerun QA on them; steps can be skipped.
 
     QA is skipped whenever the build is.
     """
@@ -76,10 +77,11 @@ def closeout_run(
     year, mon = (int(p) for p in month.split("-")) if month else previous_month(run_date)
     check_month(year, mon, run_date, allow_current)
     start, end = month_window(year, mon)
-    written: dict[str, str] = {}
+    base = f"{out_dir.rstrip('/')}/{year:04d}-{mon:02d}"
+    written = {"load_plan": f"{base}/load_plan"}
+    plan_load_windows(spark, root, start, end, incremental=False).write.mode("overwrite").parquet(written["load_plan"])
     if not build:
         return written
-    base = f"{out_dir.rstrip('/')}/{year:04d}-{mon:02d}"
     long = long_table(spark, root, (int(start.timestamp()), int(end.timestamp())))
     long.write.mode("overwrite").partitionBy("level").parquet(f"{base}/long")
     written["long"] = f"{base}/long"

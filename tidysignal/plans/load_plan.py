@@ -5,11 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidysignal.operators import windows as W
 from tidysignal.plans.catalog_job import as_of, build_entity_catalog
-from tidysignal.plans.long_table import long_table
+from tidysignal.plans.long_table import series_headers
 from tidysignal.session import materialize
 from tidysignal.sources.tables import read_table
 
@@ -26,7 +25,7 @@ def select_targets(
 
 def last_processed(spark: SparkSession, root: str) -> DataFrame:
     """Checkpoint for incremental loads: latest loaded time per level, entity and datasource."""
-    return W.last_processed(long_table(spark, root))
+    return W.last_processed(series_headers(spark, root))
 
 
 def resolve_window_bounds(
@@ -35,11 +34,14 @@ def resolve_window_bounds(
     start: dt.datetime | None = DEFAULT_START,
     end: dt.datetime | None = None,
     incremental: bool = False,
+    level: str = "both",
+    metrics: list[str] | None = None,
+    limit_entities: int | None = None,
 ) -> DataFrame:
     """Period to load per target, from parameters, checkpoint and coverage."""
     end = end or as_of(spark, root)
     last = materialize(last_processed(spark, root)) if incremental else None
-    return W.resolve_bounds(select_targets(spark, root), last, start, end, incremental)
+    return W.resolve_bounds(select_targets(spark, root, level, metrics, limit_entities), last, start, end, incremental)
 
 
 def tile_months(spark: SparkSession, root: str, incremental: bool = False) -> DataFrame:
@@ -69,15 +71,24 @@ def adaptive_tiles(spark: SparkSession, root: str, max_response_bytes: int = 5_0
 def plan_load_windows(
     spark: SparkSession,
     root: str,
+    start: dt.datetime | None = DEFAULT_START,
+    end: dt.datetime | None = None,
+    level: str = "both",
+    metrics: list[str] | None = None,
+    limit_entities: int | None = None,
+    grain: str = "month",
+    incremental: bool = True,
     overwrite: bool = False,
     max_response_bytes: int = 5_000_000,
 ) -> DataFrame:
-    """Dry-run load plan with incremental bounds: every attempted window and its status."""
-    months = tile_months(spark, root, incremental=True)
-    plan = W.plan_windows(
-        months, read_table(spark, root, "payloads"), read_table(spark, root, "request_log"), overwrite, max_response_bytes
-    )
-    return plan.select("level", "entity_id", "metric", "window_start", "window_end", "raw_file", "status")
+    """Dry-run load plan: every attempted window with its grain and status.
+
+    ``grain`` (month, week or day) is the length of the first windows tried; an
+    incremental plan starts each target behind its last loaded point.
+    """
+    bounds = resolve_window_bounds(spark, root, start, end, incremental, level, metrics, limit_entities)
+    payloads, request_log = read_table(spark, root, "payloads"), read_table(spark, root, "request_log")
+    return W.plan_windows(bounds, payloads, request_log, overwrite, max_response_bytes, grain)
 
 
 def load_counters(spark: SparkSession, root: str, dry_run: bool = True) -> DataFrame:

@@ -40,10 +40,8 @@ def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def compact_landing_zone(spark: SparkSession, root: str) -> DataFrame:
     """Parsed raw table: window, parse status and number of series per payload file."""
-    parsed = parsed_payloads(spark, root)
-    n_series = F.when(
-        F.col("is_object"), F.size(S.series_array(F.try_variant_get("doc", "$.data", "variant")))
-    ).otherwise(F.lit(0))
+    parsed = S.with_series(parsed_payloads(spark, root))
+    n_series = F.when(F.col("is_object"), F.size("all_series")).otherwise(F.lit(0))
     return parsed.select(
         "raw_file",
         "landed_at",

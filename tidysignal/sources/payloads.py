@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidysignal.functions.variant import NAN_MARK
 from tidysignal.session import configure_session
 from tidysignal.sources.tables import read_table
 
 PAYLOAD_COLUMNS = ["payload_id", "raw_file", "landed_at", "body"]
 
 # A bare NaN number literal: accepted by Python's json module (as a float NaN),
-# refused by strict JSON parsers.  It is rewritten to null before parsing.
-NAN_TOKEN = r"(?<=[\[:,])(\s*)NaN(?=\s*[,\]}])"
+# refused by strict JSON parsers.  It is rewritten to a marker number before parsing.
+NAN_TOKEN = r"(?<=[\[:,])\s*NaN(?=\s*[,\]}])"
 
 
 def read_payload_table(spark: SparkSession, root: str) -> DataFrame:
@@ -97,9 +98,9 @@ def scan_payload_files(payloads: DataFrame) -> DataFrame:
 
 
 def parse_body(body: Column) -> Column:
-    """Body text to VARIANT; NULL when it is not valid JSON even after NaN literals become null."""
+    """Body text to VARIANT; NULL when it is not valid JSON even after NaN literals become NAN_MARK."""
     direct = F.try_parse_json(body)
-    cleaned = F.try_parse_json(F.regexp_replace(body, NAN_TOKEN, "$1null"))
+    cleaned = F.try_parse_json(F.regexp_replace(body, NAN_TOKEN, NAN_MARK))
     return F.when(direct.isNotNull(), direct).otherwise(cleaned)
 
 
@@ -119,6 +120,7 @@ def parsed_payloads(payloads: DataFrame) -> DataFrame:
             "landed_at",
             start.alias("raw_window_start_ts"),
             end.alias("raw_window_end_ts"),
+            "body",
             doc.alias("doc"),
         )
         .withColumn("parse_ok", F.col("doc").isNotNull())
