@@ -53,7 +53,7 @@ def collapse_exact_duplicates(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*LONG_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
-def _winner_order() -> F.Column:
+def winner_order() -> F.Column:
     """Total order for the key winner: lineage JSON, file, steps (text by code point, nulls last), position."""
     parts = []
     for c in ["source_fields_json", "raw_file", "step_seconds", "native_step_seconds"]:
@@ -71,7 +71,7 @@ def dedupe_long_keys(rows: DataFrame) -> DataFrame:
     agg = rows.groupBy(*POINT_KEY).agg(
         F.count_if(~F.col("repeat_risk")).alias("n_plain"),
         F.size(distinct_at_risk).alias("n_at_risk"),
-        F.min_by(F.struct(*NON_KEY_COLUMNS), _winner_order()).alias("w"),
+        F.min_by(F.struct(*NON_KEY_COLUMNS), winner_order()).alias("w"),
     )
     return agg.select(
         *POINT_KEY,

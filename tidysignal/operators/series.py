@@ -142,6 +142,7 @@ def find_series(parsed: DataFrame) -> DataFrame:
     return (
         found.select(
             "payload_id",
+            "landed_at",
             "raw_file",
             "raw_window_start_ts",
             "raw_window_end_ts",
@@ -200,6 +201,7 @@ def series_with_headers(parsed: DataFrame) -> DataFrame:
     found = find_series(parsed)
     return found.select(
         "payload_id",
+        "landed_at",
         "series_pos",
         "raw_file",
         "raw_window_start_ts",

@@ -142,7 +142,7 @@ def point_rows(spark: SparkSession, root: str, window: tuple | None = None, payl
     rows = X.expand_points(points)
     rows = E.attach_units(rows, parse_datasource_listing(spark, root))
     return rows.withColumn("repeat_risk", F.col("series_repeats") | F.col("point_repeats")).select(
-        "payload_id", *D.ORDINAL, *D.LONG_COLUMNS, "repeat_risk"
+        "payload_id", "landed_at", *D.ORDINAL, *D.LONG_COLUMNS, "repeat_risk"
     )
 
 

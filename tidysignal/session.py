@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,6 +48,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def state_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for tables a job writes for itself: under the cluster's checkpoint folder, or /tmp when local."""
+    base = checkpoint_dir(spark)
+    if base:
+        return f"{base.rstrip('/')}/tidysignal-{name}-{uuid.uuid4().hex}"
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix=f"tidysignal-{name}-")
+    raise ValueError("set spark.checkpoint.dir to a shared folder for the tables that jobs keep")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a small intermediate table once and cut its lineage.
 

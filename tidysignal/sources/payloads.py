@@ -81,17 +81,20 @@ def file_window(raw_file: Column) -> tuple[Column, Column]:
     return F.when(end.isNotNull(), start), F.when(start.isNotNull(), end)
 
 
+def path_parts(raw_file: Column) -> list[Column]:
+    """level, datasource_dir and entity_dir of a landing path; all NULL when it has fewer than three folders."""
+    parts = F.split(raw_file, "/")
+    names = ["level", "datasource_dir", "entity_dir"]
+    return [F.when(F.size(parts) >= 4, parts[i]).alias(name) for i, name in enumerate(names)]
+
+
 def scan_payload_files(payloads: DataFrame) -> DataFrame:
     """Landed files that count as payloads, with the window taken from the file name."""
-    parts = F.split(F.col("raw_file"), "/")
-    deep = F.size(parts) >= 4
     start, end = file_window(F.col("raw_file"))
     return payloads.where(is_payload_file(F.col("raw_file"))).select(
         "payload_id",
         "raw_file",
-        F.when(deep, parts[0]).alias("level"),
-        F.when(deep, parts[1]).alias("datasource_dir"),
-        F.when(deep, parts[2]).alias("entity_dir"),
+        *path_parts(F.col("raw_file")),
         start.alias("raw_window_start_ts"),
         end.alias("raw_window_end_ts"),
     )
