@@ -39,6 +39,18 @@ def test_balance_slots_and_groups(spark, scratch):
     assert {(r.doc_id, r.shard, r.slot) for r in written.collect()} == {(r.doc_id, r.shard, r.slot) for r in rows}
 
 
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    copies = {f"text {i:03}": 2 for i in range(100)} | {"text 110": 10, "text 118": 18}
+    texts = [t for t, n in copies.items() for _ in range(n)] + [f"text {i}" for i in range(200, 292)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sharding.assign_shards(docs).collect()
+    places = defaultdict(set)
+    for r in rows:
+        places[texts[r.doc_id]].add(r.shard)
+    assert all(len(shards) == 1 for shards in places.values())
+    assert all(18 <= len(own) <= 22 and sorted(r.slot for r in own) == list(range(len(own))) for own in shards_of(rows).values())
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string"
     assert sharding.assign_shards(spark.createDataFrame([], schema)).count() == 0

@@ -11,7 +11,7 @@ from tidysignal.llm.tables import documents, stored
 
 LEAST_BUNDLES = 4096
 BUNDLE_ROWS = 50_000
-# A group of copies that fills more than this part of a shard is divided among several.
+# A group of copies that fills more than this part of a shard is packed by itself, and numbered in pieces of this size.
 LARGE_PART = 1 / 64
 LAW = "bytes"
 # Weight of bytes, tokens and rows when a shard is chosen.
@@ -36,12 +36,12 @@ def pack(sizes: np.ndarray, shards: int) -> np.ndarray:
 def assign_shards(docs: DataFrame, text: str = "text", key: str = "doc_id", shards: int = 16) -> DataFrame:
     """One row per row of ``docs``: key, size (UTF-8 bytes plus 1), text_crc32, shard and slot.
 
-    Equal texts form a group and share a shard, unless the group alone fills
-    more than LARGE_PART of one; then its rows are dealt out by key.  Groups are
+    Equal texts form a group and share a shard, unless the group alone exceeds
+    the mean load of one; then its rows are dealt out by key.  Small groups are
     bundled by hash, and the driver packs the bundles: a few thousand, and one
     more for every BUNDLE_ROWS rows.  Slots number the rows of a shard from 0
-    without gaps: each bundle starts where the one before it ends.  A null text
-    counts as empty.
+    without gaps: each piece of a bundle starts where the one before it ends, so
+    no task numbers a large group alone.  A null text counts as empty.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     light = docs.select(
@@ -55,19 +55,21 @@ def assign_shards(docs: DataFrame, text: str = "text", key: str = "doc_id", shar
     sums = [F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")]
     total = light.agg(*sums).first()
     bundles = LEAST_BUNDLES + total.rows // BUNDLE_ROWS
-    parts = F.greatest(*[F.col(c) / max(1, total[c] or 0) for c in ("bytes", "tokens", "rows")]) * (shards / LARGE_PART)
-    # The parts of all groups add up to at most 3 * shards / LARGE_PART, so this table is small at any scale.
-    large = light.groupBy("group").agg(*sums).select("group", F.ceil(parts).alias("parts")).where("parts > 1")
-    own = F.xxhash64("group", F.pmod(F.xxhash64("key"), F.col("parts")))
+    load = F.greatest(*[F.col(c) / max(1, total[c] or 0) for c in ("bytes", "tokens", "rows")]) * shards
+    # The loads of all groups add up to at most 3 * shards, so this table is small at any scale.
+    large = light.groupBy("group").agg(*sums).select("group", load.alias("load")).where(F.col("load") > LARGE_PART)
     dealt = light.join(F.broadcast(large), "group", "left")
-    dealt = dealt.withColumn("bundle", F.when(F.col("parts") > 1, own).otherwise(F.pmod("group", F.lit(bundles))))
-    dealt = dealt.select("key", "size", "tokens", "text_crc32", "bundle")
-    packed = dealt.groupBy("bundle").agg(*sums).orderBy("bundle").toPandas()
-    packed["shard"] = pack(packed[["bytes", "tokens", "rows"]].to_numpy(float), shards)
+    own = F.xxhash64("group", F.pmod(F.xxhash64("key"), F.ceil(F.col("load") / LARGE_PART)))
+    dealt = dealt.withColumn("piece", F.when(F.col("load").isNotNull(), own).otherwise(F.pmod("group", F.lit(bundles))))
+    dealt = dealt.withColumn("bundle", F.when(F.col("load") <= 1, F.col("group")).otherwise(F.col("piece")))
+    dealt = dealt.select("key", "size", "tokens", "text_crc32", "piece", "bundle")
+    packed = dealt.groupBy("piece", "bundle").agg(*sums).orderBy("piece").toPandas()
+    _, bundle = np.unique(packed["bundle"].to_numpy(np.int64), return_inverse=True)
+    packed["shard"] = pack(packed[["bytes", "tokens", "rows"]].groupby(bundle).sum().to_numpy(float), shards)[bundle]
     packed["start"] = packed.groupby("shard")["rows"].cumsum() - packed["rows"]
-    places = docs.sparkSession.createDataFrame(packed[["bundle", "shard", "start"]], "bundle long, shard int, start long")
-    within = F.row_number().over(Window.partitionBy("bundle").orderBy("key", "text_crc32", "size")) - 1
-    return dealt.withColumn("within", within).join(F.broadcast(places), "bundle").select(
+    places = docs.sparkSession.createDataFrame(packed[["piece", "shard", "start"]], "piece long, shard int, start long")
+    within = F.row_number().over(Window.partitionBy("piece").orderBy("key", "text_crc32", "size")) - 1
+    return dealt.withColumn("within", within).join(F.broadcast(places), "piece").select(
         F.col("key").alias(key), "size", "text_crc32", "shard", (F.col("start") + F.col("within")).alias("slot")
     )
 
