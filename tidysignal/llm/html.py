@@ -25,6 +25,7 @@ LEAST_ARTICLES = 5
 LEAST_SHARE = 0.02
 
 MAIN = {"article", "main"}
+WHOLE = MAIN | {"html", "body"}  # what their classes say is about the page
 BOXES = {"div", "section", "ul", "ol", "dl", "table", "figure", "fieldset", "details", "center"}
 NEVER_TEXT = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "noscript"}
 # Elements whose content is no markup and no text of the page.
@@ -36,6 +37,8 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sp
                "breadcrumb", "breadcrumbs", "comment", "comments", "disqus", "related", "share", "social", "footer", "popup", "modal",
                "toolbar", "widget", "complementary", "contentinfo", "search", "login", "pagination"}
 HEADER_WORDS = {"header", "masthead", "topbar"}
+# Words that may stand beside those in a name: "cookie-bar" is one, "has-sidebar" or "post-comments-open" says something else.
+PART_WORDS = {"area", "bar", "box", "buttons", "form", "icons", "links", "list", "posts", "section", "site"}
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -49,14 +52,28 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|dis
 WORDS = re.compile(r"[A-Z]?[a-z]+")
 
 
-def set_aside(tag: str, attrs: str, in_main: bool) -> bool:
-    """Whether an element says itself that it holds no article text."""
+def never_text(tag: str, attrs: str, in_main: bool) -> bool:
+    """Whether an element holds no article text by its tag, or is hidden."""
     if tag in NEVER_TEXT or (tag == "header" and not in_main):
         return True
-    if not attrs or tag in ("html", "body") or tag in MAIN and not MARKS.search(attrs):
+    return bool(attrs) and tag not in WHOLE and HIDDEN.search(attrs) is not None
+
+
+def named_aside(tag: str, attrs: str, in_main: bool) -> bool:
+    """Whether a whole class, id or role of an element names something beside the article."""
+    if not attrs or tag in WHOLE:
         return False
-    said = {w.lower() for m in MARKS.finditer(attrs) for w in WORDS.findall(m[1] or m[2] or m[3] or "")}
-    return bool(said & ASIDE_WORDS or not in_main and said & HEADER_WORDS or HIDDEN.search(attrs))
+    names = ASIDE_WORDS if in_main else ASIDE_WORDS | HEADER_WORDS
+    for marks in MARKS.finditer(attrs):
+        for name in (marks[1] or marks[2] or marks[3] or "").split():
+            words = {w.lower() for w in WORDS.findall(name)}
+            if words & names and words <= names | PART_WORDS:
+                return True
+    return False
+
+
+def says_aside(tag: str, attrs: str) -> bool:
+    return bool(attrs) and (never_text(tag, attrs, True) or named_aside(tag, attrs, True))
 
 
 class Page:
@@ -65,6 +82,8 @@ class Page:
     def __init__(self, html: str):
         self.blocks: list[tuple[str, tuple[int, ...], bool]] = []
         self.boxes: list[tuple[int, int]] = []  # where the subtree of each box starts and ends
+        self.articles: set[int] = set()  # boxes that are an article or main element
+        self.named: set[int] = set()  # boxes named as something beside the article
         self.html = html
         stack: list[tuple[str, int, bool, bool]] = []  # tag, its box or -1, set aside, inside the article
         held: list[str] = []
@@ -78,7 +97,7 @@ class Page:
             if not tracked and tag not in SEPARATORS:
                 if tag == "br":
                     held.append(" ")
-                elif tag and not token["end"] and set_aside(tag, token["attrs"], True) and not token["attrs"].endswith("/"):
+                elif tag and not token["end"] and says_aside(tag, token["attrs"]) and not token["attrs"].endswith("/"):
                     tracked = tag in ("span", "a", "label")
                 if not tracked and not (token["end"] and any(s[0] == tag for s in stack)):
                     continue
@@ -91,16 +110,23 @@ class Page:
                                 self.boxes[box] = (self.boxes[box][0], at)
                         del stack[depth:]
                         break
-            elif tracked or tag in SEPARATORS and token["attrs"] and set_aside(tag, token["attrs"], True):
+            elif tracked or tag in SEPARATORS and says_aside(tag, token["attrs"]):
                 _, _, aside, in_main = stack[-1] if stack else ("", -1, False, False)
+                named = named_aside(tag, token["attrs"], in_main)
                 box = -1
-                if tag in BOXES:
+                if tag in BOXES or tag in MAIN or named:
                     box = len(self.boxes)
                     self.boxes.append((token.start(), len(html)))
-                stack.append((tag, box, aside or set_aside(tag, token["attrs"], in_main), in_main or tag in MAIN))
+                    if named:
+                        self.named.add(box)
+                    if tag in MAIN:
+                        self.articles.add(box)
+                stack.append((tag, box, aside or never_text(tag, token["attrs"], in_main), in_main or tag in MAIN))
         if not (stack and stack[-1][2]):
             held.append(html[at:])
         self._close_block(held, stack)
+        if self.named:
+            self._set_named_aside()
         if any(in_main for _, _, in_main in self.blocks):
             self.blocks = [b for b in self.blocks if b[2]]
 
@@ -110,6 +136,21 @@ class Page:
         if text:
             self.blocks.append((text, tuple(s[1] for s in stack if s[1] >= 0), bool(stack) and stack[-1][3]))
 
+    def _set_named_aside(self) -> None:
+        """Drop the named boxes, but not one with most of the page's text unless an article stands beside it."""
+        size = dict.fromkeys(self.named, 0)
+        for text, boxes, _ in self.blocks:
+            for box in self.named.intersection(boxes):
+                size[box] += len(text)
+        total = sum(len(text) for text, _, _ in self.blocks)
+        gone = {box for box, own in size.items() if 2 * own <= total or self._article_beside(box)}
+        self.blocks = [b for b in self.blocks if gone.isdisjoint(b[1])]
+
+    def _article_beside(self, named: int) -> bool:
+        around = next(set(boxes[: boxes.index(named)]) for _, boxes, _ in self.blocks if named in boxes)
+        others = (set(boxes) - around for _, boxes, _ in self.blocks if named not in boxes)
+        return any(own & self.articles and not own & self.named for own in others)
+
     def subtrees(self) -> dict[int, int]:
         """Hash of each box that holds text, but at most half of the page's: a larger one is the content itself."""
         size, total = {}, 0
