@@ -23,6 +23,7 @@ from tidysignal.llm.urls import url_host
 # A subtree is a template when it stands beside so many different articles of a host, and on such a share of them.
 LEAST_ARTICLES = 5
 LEAST_SHARE = 0.02
+LONG_BLOCK = 80  # characters; pages are different articles when blocks of this length differ
 
 MAIN = {"article", "main"}
 WHOLE = MAIN | {"html", "body"}  # what their classes say is about the page
@@ -152,14 +153,14 @@ class Page:
         return any(own & self.articles and not own & self.named for own in others)
 
     def subtrees(self) -> dict[int, int]:
-        """Hash of each box that holds text, but at most half of the page's: a larger one is the content itself."""
-        size, total = {}, 0
-        for text, boxes, _ in self.blocks:
-            total += len(text)
-            for box in boxes:
-                size[box] = size.get(box, 0) + len(text)
-        small = [box for box, own in size.items() if 2 * own <= total]
-        return {box: xxhash.xxh64_intdigest(self.html[slice(*self.boxes[box])]) - (1 << 63) for box in small}
+        """Hash of each box that holds text."""
+        held = {box for _, boxes, _ in self.blocks for box in boxes}
+        return {box: xxhash.xxh64_intdigest(self.html[slice(*self.boxes[box])]) - (1 << 63) for box in held}
+
+    def article(self) -> int:
+        """Hash of the page's long blocks: equal for copies of an article that differ in a date, a counter or a list of links."""
+        least = min(LONG_BLOCK, max((len(text) for text, _, _ in self.blocks), default=0) / 2)
+        return xxhash.xxh64_intdigest("\n".join(text for text, _, _ in self.blocks if len(text) >= least)) - (1 << 63)
 
     def text(self, templates: set[int] = frozenset()) -> str:
         """The blocks outside the given subtrees, joined by line ends."""
@@ -179,7 +180,7 @@ def site_templates(table: DataFrame, html: str, url: str, key: str) -> DataFrame
                 found = set(page.subtrees().values())
                 keys.append(i)
                 hosts.append(own_hosts[i])
-                articles.append(xxhash.xxh64_intdigest(page.text()) - (1 << 63))
+                articles.append(page.article())
                 trees.append(list(found))
             columns = [own_keys.take(pa.array(keys, pa.int64())), pa.array(hosts, pa.string()), pa.array(articles, pa.int64())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(trees, pa.list_(pa.int64()))], names=["key", "host", "article", "trees"])
