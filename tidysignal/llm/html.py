@@ -27,12 +27,14 @@ LONG_BLOCK = 80  # characters; pages are different articles when blocks of this
 
 MAIN = {"article", "main"}
 WHOLE = MAIN | {"html", "body"}  # what their classes say is about the page
-BOXES = {"div", "section", "ul", "ol", "dl", "table", "figure", "fieldset", "details", "center"}
+# Blocks that can be a template.  Items and cells count with their list or table: "Salt" recurs in many recipes.
+BOXES = {"div", "section", "ul", "ol", "dl", "table", "figure", "fieldset", "details", "center", "p", "h1", "h2", "h3", "h4", "h5", "h6",
+         "pre", "blockquote", "address", "header", "hgroup"}
 NEVER_TEXT = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "noscript"}
 # Elements whose content is no markup and no text of the page.
 RAW = ("script", "style", "template", "svg", "iframe", "textarea", "object", "canvas", "math")
-SEPARATORS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "pre", "blockquote", "hr", "address",
-              "header", "hgroup", "figcaption", "caption", "summary", "body", "html", "title", "legend"}
+SEPARATORS = {"li", "dt", "dd", "tr", "td", "th", "hr", "figcaption", "caption", "summary", "body", "html", "title", "legend"}
+INLINE = {"span", "a", "label", "button", "select", "noscript"}  # these can stand in a paragraph, others end it
 ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "cookie", "cookies",
                "consent", "gdpr", "notice", "newsletter", "subscribe", "signup", "sidebar", "menu", "nav", "navbar", "navigation",
                "breadcrumb", "breadcrumbs", "comment", "comments", "disqus", "related", "share", "social", "footer", "popup", "modal",
@@ -94,7 +96,7 @@ class Page:
                 held.append(html[at : token.start()])
             at = token.end()
             tag = (token["tag"] or "").lower()
-            tracked = tag in BOXES or tag in MAIN or tag in NEVER_TEXT or tag == "header"
+            tracked = tag in BOXES or tag in MAIN or tag in NEVER_TEXT
             if not tracked and tag not in SEPARATORS:
                 if tag == "br":
                     held.append(" ")
@@ -104,14 +106,11 @@ class Page:
                     continue
             self._close_block(held, stack)
             if token["end"]:
-                for depth in range(len(stack) - 1, -1, -1):
-                    if stack[depth][0] == tag:
-                        for _, box, _, _ in stack[depth:]:
-                            if box >= 0:
-                                self.boxes[box] = (self.boxes[box][0], at)
-                        del stack[depth:]
-                        break
-            elif tracked or tag in SEPARATORS and says_aside(tag, token["attrs"]):
+                self._end(stack, tag, at)
+                continue
+            if tag not in INLINE:
+                self._end(stack, "p", token.start(), INLINE)
+            if tracked or tag in SEPARATORS and says_aside(tag, token["attrs"]):
                 _, _, aside, in_main = stack[-1] if stack else ("", -1, False, False)
                 named = named_aside(tag, token["attrs"], in_main)
                 box = -1
@@ -131,6 +130,18 @@ class Page:
         if any(in_main for _, _, in_main in self.blocks):
             self.blocks = [b for b in self.blocks if b[2]]
 
+    def _end(self, stack: list, tag: str, at: int, within: set[str] | None = None) -> None:
+        """End the innermost open ``tag`` and all in it, if only elements of ``within`` are open in it."""
+        for depth in range(len(stack) - 1, -1, -1):
+            if stack[depth][0] == tag:
+                for _, box, _, _ in stack[depth:]:
+                    if box >= 0:
+                        self.boxes[box] = (self.boxes[box][0], at)
+                del stack[depth:]
+                break
+            if within is not None and stack[depth][0] not in within:
+                break
+
     def _close_block(self, held: list[str], stack: list) -> None:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
