@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from tidysignal.llm.tables import pages, stored
 from tidysignal.llm.urls import url_host
 
-# A subtree is a template when it stands beside so many different articles of a host, and on such a share of them.
+# A subtree is a template when it stands beside so many different articles of a host, however large the host is.
 LEAST_ARTICLES = 5
-LEAST_SHARE = 0.02
 LONG_BLOCK = 80  # characters; pages are different articles when blocks of this length differ
 
 MAIN = {"article", "main"}
@@ -199,10 +198,8 @@ def site_templates(table: DataFrame, html: str, url: str, key: str) -> DataFrame
     source = table.select(F.col(key).alias("key"), url_host(url).alias("host"), F.col(html).alias("html"))
     kind = source.schema["key"].dataType.simpleString()
     found = stored(source.mapInArrow(hashed, f"key {kind}, host string, article long, trees array<long>"), "subtrees")
-    articles = found.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
     trees = found.select("host", "article", F.explode("trees").alias("tree"))
-    common = trees.distinct().groupBy("host", "tree").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_ARTICLES)
-    common = common.join(articles, "host").where(F.col("n") >= LEAST_SHARE * F.col("articles")).select("host", "tree")
+    common = trees.distinct().groupBy("host", "tree").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_ARTICLES).select("host", "tree")
     held = found.select("key", "host", F.explode("trees").alias("tree")).join(common, ["host", "tree"])
     return stored(held.groupBy("key").agg(F.collect_set("tree").alias("templates")), "site-templates")
 
