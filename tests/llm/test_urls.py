@@ -43,3 +43,15 @@ def test_model_separates_unseen_urls(spark):
     table = spark.createDataFrame(rows, "url string, expected string")
     judged = urls.filter_urls(table, rules={"good.org/": "allow", "bad.org/": "block"}).where("expected is not null")
     assert judged.where("verdict = expected").count() > 0.97 * judged.count()
+
+
+def test_model_reads_queries_and_urls_without_scheme(spark):
+    rng = random.Random(16)
+    kinds = {"allow": ["garden", "history", "science", "river", "music"], "block": ["casino", "pills", "cheap", "xxx", "winner"]}
+    rows = []
+    for verdict, words in kinds.items():
+        for start, n, expected in ((f"http://{verdict}.org/p?q=", 400, None), ("http://other.io/p?q=", 200, verdict), ("other.io/p#", 200, verdict)):
+            rows += [(start + "-".join(rng.choice(words) for _ in range(4)), expected) for _ in range(n)]
+    table = spark.createDataFrame(rows, "url string, expected string")
+    judged = urls.filter_urls(table, rules={"allow.org/": "allow", "block.org/": "block"}).where("expected is not null")
+    assert judged.where("verdict = expected").count() > 0.97 * judged.count()

@@ -39,6 +39,14 @@ def url_path(url: str = "url") -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_shape(url: str = "url") -> Column:
+    """The whole URL, with its host in lower case and every digit as 0, between two line ends."""
+    scheme = F.regexp_extract(url, r"(?s)^(.*?://)?", 1)
+    rest = F.regexp_extract(url, r"(?s)^(?:.*?://[^/?#]*)?(.*)$", 1)
+    text = F.coalesce(F.concat(scheme, url_host(url), rest), F.lit(""))
+    return F.concat(F.lit("\n"), F.translate(text, "123456789", "000000000"), F.lit("\n"))
+
+
 def matching_rule(rules: dict[str, str], host: str = "host", path: str = "path") -> Column:
     """The longest rule that fits, or null."""
     fits = []
@@ -112,14 +120,14 @@ def filter_urls(table: DataFrame, url: str = "url", rules: dict[str, str] = RULE
     """``table`` with ``host``, ``path``, ``rule``, ``score`` and ``verdict`` (allow or block).
 
     Digits count as one character, so URLs fall into far fewer shapes, and each
-    shape is scored once.  A null URL, or one without ``://``, has an empty host
-    and path and is judged by the models like any other without a rule.
+    shape is scored once.  Rules read host and path, the models the whole URL.
+    A null URL, or one without ``://``, has an empty host and path and is judged
+    by the models like any other without a rule.
     """
     parts = table.drop("host", "path", "rule", "score", "verdict", "shape")
     parts = parts.withColumns({"host": url_host(url), "path": url_path(url)}).withColumn("rule", matching_rule(rules))
-    shape = F.concat(F.lit("\n"), F.translate(F.concat("host", "path"), "123456789", "000000000"), F.lit("\n"))
     allowed = [rule for rule, verdict in rules.items() if verdict == "allow"]
-    parts = parts.withColumn("shape", shape)
+    parts = parts.withColumn("shape", url_shape(url))
     accepted = F.count(F.when(F.col("rule").isin(allowed), 1)).alias("accepted")
     rejected = F.count(F.when(~F.col("rule").isin(allowed), 1)).alias("rejected")
     shapes = stored(parts.groupBy("shape").agg(accepted, rejected), "url-shapes")
