@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+
+import numpy as np
+import zstandard
 
 from tidysignal.llm import passages
 
@@ -22,8 +26,8 @@ def cleaned(rows: list[tuple]) -> list[tuple]:
     return sorted(result)
 
 
-def found(docs) -> list[tuple]:
-    rows = passages.remove_repeated_passages(docs).collect()
+def found(docs, **settings) -> list[tuple]:
+    rows = passages.remove_repeated_passages(docs, **settings).collect()
     return sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_text) for r in rows)
 
 
@@ -41,5 +45,25 @@ def test_against_direct_search(spark):
     assert found(docs) == cleaned(rows)
 
 
+def test_common_phrase_between_differing_words(spark):
+    rng = random.Random(15)
+
+    def words(n: int) -> str:
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+
+    phrase = "as we all know from what was said about this before"
+    passage = f"{words(9)} {phrase} {words(9)}"
+    rows = [(i, f"{words(12)} {phrase} {words(12)}" if i % 20 else f"{words(5)} {passage} {words(5)}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found(docs, most_runs=100) == cleaned(rows)
+    bodies = docs.selectExpr("doc_id key", "text body")
+    hot = passages.hot_minimisers(bodies, 13, 100)
+    assert len(hot) > 0
+    groups = Counter()
+    for row in passages._packed_runs(bodies, 13, 4, hot).collect():
+        groups.update(np.frombuffer(zstandard.ZstdDecompressor().decompress(row.numbers), np.int64).reshape(3, -1)[0].tolist())
+    assert max(groups.values()) <= 100
+
+
 def test_empty_table(spark):
     assert found(spark.createDataFrame([], "doc_id long, text string")) == []

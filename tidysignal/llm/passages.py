@@ -4,7 +4,8 @@ A window is a run of 13 words.  Its minimiser is the four words in a row in it
 with the smallest hash, so equal windows have equal minimisers wherever they
 stand.  Consecutive windows with one minimiser travel as one packed string to the
 bucket of that minimiser; there the windows are sorted, which brings equal ones
-together.
+together.  Where a minimiser has too many different runs for one task, each of
+its windows travels alone, to the bucket of its own hash.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from tidysignal.llm.tables import documents, stored
 WINDOW = 13
 SEED_WORDS = 4
 BUCKET_BYTES = 8 << 20  # of text behind a bucket, on average
+MOST_RUNS = 100_000  # of one minimiser that go to one bucket
+SAMPLED_RUNS = 2_000  # seen of a minimiser with MOST_RUNS, enough to tell it from others
+SAMPLE_WORDS = 256
 RUNS_AT_ONCE = 100_000  # packed together by a task, copies among them combined
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 REMEMBERED = 400_000
@@ -43,8 +47,16 @@ class WordHashes(dict):
         return value
 
 
-def super_kmers(words: list[bytes], hashes: WordHashes, window: int = WINDOW) -> Iterator[tuple[int, int, int]]:
-    """(first word, end, minimiser) of each longest run of windows with one minimiser; runs cover every window once."""
+NONE_HOT = np.zeros(0, np.int64)
+
+
+def super_kmers(
+    words: list[bytes], hashes: WordHashes, window: int = WINDOW, hot: np.ndarray = NONE_HOT
+) -> Iterator[tuple[int, int, int]]:
+    """(first word, end, minimiser) of each longest run of windows with one minimiser; runs cover every window once.
+
+    Each window of a minimiser in ``hot`` is a run of its own, with a hash of all its words in place of the minimiser.
+    """
     if len(words) < window:
         return
     single = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
@@ -57,11 +69,48 @@ def super_kmers(words: list[bytes], hashes: WordHashes, window: int = WINDOW) ->
     while span < window - SEED_WORDS + 1:  # minima of growing spans, each from two overlapping shorter ones
         step = min(span, window - SEED_WORDS + 1 - span)
         least, span = np.minimum(least[:-step], least[step:]), span + step
-    starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+    first = np.r_[True, least[1:] != least[:-1]]
+    if len(hot):
+        alone = np.flatnonzero(first)
+        alone = np.repeat(np.isin(least[alone].view(np.int64), hot), np.diff(np.r_[alone, len(least)]))
+        if alone.any():
+            whole = single[: len(least)]
+            for k in range(1, window):
+                whole = (whole * MIXER) ^ single[k : k + len(least)]
+            whole = whole * MIXER
+            least, first = np.where(alone, whole ^ (whole >> np.uint64(32)), least), first | alone
+    starts = np.flatnonzero(first)
     ends = np.r_[starts[1:], len(least)] + window - 1
     yield from zip(starts.tolist(), ends.tolist(), least[starts].view(np.int64).tolist())
 
 
+def hot_minimisers(docs: DataFrame, window: int, most_runs: int) -> np.ndarray:
+    """Minimisers with more than about ``most_runs`` different runs, counted on evenly drawn stretches of all texts.
+
+    A miscount only changes how the work is dealt out, never the result.
+    """
+    share = min(1.0, SAMPLED_RUNS / most_runs)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, rng = WordHashes(), np.random.default_rng(0)
+        for batch in batches:
+            found = set()
+            for text in batch.column(0):
+                body = text.as_py().encode()
+                stretches = -(-len(body) // (SAMPLE_WORDS * 6))
+                for at in np.flatnonzero(rng.random(stretches) < share).tolist():
+                    begin = at * SAMPLE_WORDS * 6
+                    words = body[begin : begin + SAMPLE_WORDS * 6 + window * 12].split()
+                    for start, end, least in super_kmers(words, hashes, window):
+                        found.add((least, xxhash.xxh64_intdigest(b" ".join(words[start:end])) - (1 << 63)))
+            columns = np.array(list(found), np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["least", "run"])
+
+    runs = docs.select("body").mapInArrow(draw, "least long, run long").distinct()
+    hot = runs.groupBy("least").count().where(F.col("count") > most_runs * share).select("least")
+    return np.sort(hot.toPandas()["least"].to_numpy(np.int64))
+
+
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The rows of a batch, made one at a time so that only one text is held twice."""
     return (tuple(value.as_py() for value in row) for row in zip(*batch.columns))
@@ -84,15 +133,16 @@ def _bucket_rows(runs: dict[bytes, list[int]], buckets: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["bucket", "runs", "numbers"])
 
 
-def _packed_runs(docs: DataFrame, window: int, buckets: int) -> DataFrame:
+def _packed_runs(docs: DataFrame, window: int, buckets: int, hot: np.ndarray) -> DataFrame:
     """Super-k-mers of all texts by bucket, with the smallest and largest key among their documents."""
+    shipped = docs.sparkSession.sparkContext.broadcast(hot)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), {}
         for batch in batches:
             for key, text in _rows(batch):
                 words = text.encode().split()
-                for start, end, least in super_kmers(words, hashes, window):
+                for start, end, least in super_kmers(words, hashes, window, shipped.value):
                     run = b" ".join(words[start:end])
                     known = seen.get(run)
                     if known is None:
@@ -177,9 +227,10 @@ def is_set(table: bytes, digest: bytes) -> bool:
     return bool(table[bit >> 3] >> (bit & 7) & 1)
 
 
-def _occurrences(docs: DataFrame, table: bytes, window: int) -> DataFrame:
+def _occurrences(docs: DataFrame, table: bytes, window: int, hot: np.ndarray) -> DataFrame:
     """(key, text_id, place, run) of the super-k-mers whose digest may be in the table."""
     shipped = docs.sparkSession.sparkContext.broadcast(table)
+    shipped_hot = docs.sparkSession.sparkContext.broadcast(hot)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, table = WordHashes(), shipped.value
@@ -188,7 +239,7 @@ def _occurrences(docs: DataFrame, table: bytes, window: int) -> DataFrame:
             for key, text in _rows(batch):
                 body = text.encode()
                 words, text_id = body.split(), None
-                for start, end, _ in super_kmers(words, hashes, window):
+                for start, end, _ in super_kmers(words, hashes, window, shipped_hot.value):
                     run = xxhash.xxh128_digest(b" ".join(words[start:end]))
                     if is_set(table, run):
                         text_id = text_id or xxhash.xxh128_digest(body)
@@ -258,17 +309,22 @@ def _cut(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(cut, LEFT)
 
 
-def remove_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", window: int = WINDOW) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, text: str = "text", key: str = "doc_id", window: int = WINDOW, most_runs: int = MOST_RUNS
+) -> DataFrame:
     """One row per row of ``docs``: key, n_words, n_removed and kept_text, the words left, joined by one space.
 
     A word goes if a window over it also starts in a document with a smaller
     key.  ``key`` is a whole number; rows that repeat one count as one document,
-    and a null key comes after all others.  A null text has no words.
+    and a null key comes after all others.  A null text has no words.  Beyond
+    ``most_runs`` runs of one minimiser, its windows are dealt to many tasks.
     """
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(LAST_KEY)).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("body"))
     size = rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    shared = stored(_shared_runs(_packed_runs(rows, window, 1 + size // BUCKET_BYTES), window), "shared-runs")
-    found = _occurrences(rows, bit_table(shared, "run"), window).join(shared, "run")
+    # Each further run takes a byte of text at least, so small tables need no count.
+    hot = hot_minimisers(rows, window, most_runs) if size > most_runs else NONE_HOT
+    shared = stored(_shared_runs(_packed_runs(rows, window, 1 + size // BUCKET_BYTES, hot), window), "shared-runs")
+    found = _occurrences(rows, bit_table(shared, "run"), window, hot).join(shared, "run")
     repeated = F.expr("filter(transform(holders, (h, i) -> if(h < key, place + i, null)), s -> s is not null)")
     found = found.select("key", "text_id", repeated.alias("starts")).where("size(starts) > 0")
     starts = F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")
