@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tidysignal.llm.tables import documents, stored
+from tidysignal.llm.tables import documents, split_by_match, stored
 
 SPARE_BITS = 8  # one distinct text in 2 ** SPARE_BITS is suspected wrongly, and cleared by the comparison
 OWNED = 1 << 19  # fingerprints an owner gets, on average
@@ -132,13 +132,14 @@ def drop_exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     """``docs`` with one row for each distinct text, chosen as in :func:`exact_duplicates`."""
     verdicts = exact_duplicates(docs, text, key).groupBy(F.col(key).alias("__key"), F.col("digest").alias("__digest"))
     changed = stored(verdicts.agg(F.max("kept").alias("stays"), F.count("*").alias("n")).where("not stays or n > 1"), "repeated-texts")
-    hashed = docs.withColumn("__own", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    perhaps, untouched = split_by_match(docs, changed.withColumnRenamed("__key", key), key)
+    hashed = perhaps.withColumn("__own", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
     same = (F.col("__own") == F.col("__digest")) & F.col(key).eqNullSafe(F.col("__key"))
     left = hashed.join(changed, same, "left_anti")
     repeated = changed.where("stays")
     if not repeated.isEmpty():  # whole rows that occur more than once
         left = left.unionByName(hashed.join(repeated, same, "left_semi").dropDuplicates([key, "__own"]))
-    return left.select(docs.columns)
+    return untouched.unionByName(left.select(docs.columns))
 
 
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidysignal.llm.components import connected_components
-from tidysignal.llm.tables import add_from_text, documents, stored
+from tidysignal.llm.tables import add_from_text, documents, split_by_match, stored
 
 BITS = 64
 FANOUT = 8
@@ -202,7 +202,8 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id
     """
     groups = near_duplicate_groups(docs, text, key, shingle, distance)
     gone = stored(groups.where(F.col(key) != F.col("component_id")).select(key).distinct(), "near-duplicates")
-    return docs.join(gone, key, "left_anti").select(docs.columns)
+    perhaps, untouched = split_by_match(docs, gone, key)
+    return untouched.unionByName(perhaps.join(gone, key, "left_anti").select(docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
