@@ -2,8 +2,10 @@
 
 A subtree that recurs on pages of one host with different articles belongs to
 the site, not to the page.  Each task hashes the element subtrees of its pages,
-Spark counts them per host, and the frequent ones are cut from every page.  What
-marks itself as a menu, form, advert or comment goes by its tag or class.
+Spark counts them per host, and the frequent ones are cut from every page.  In a
+marked article only what always opens or closes it can be a template: a heading
+or sentence between others is the author's, however often it recurs.  What marks
+itself as a menu, form, advert or comment goes by its tag or class.
 """
 
 from __future__ import annotations
@@ -167,6 +169,12 @@ class Page:
         held = {box for _, boxes, _ in self.blocks for box in boxes}
         return {box: xxhash.xxh64_intdigest(self.html[slice(*self.boxes[box])]) - (1 << 63) for box in held}
 
+    def within_article(self) -> set[int]:
+        """Boxes of a marked article that hold neither its first nor its last block."""
+        if not self.blocks or not self.blocks[0][2]:
+            return set()
+        return {box for _, boxes, _ in self.blocks for box in boxes}.difference(self.blocks[0][1], self.blocks[-1][1])
+
     def article(self) -> int:
         """Hash of the page's long blocks: equal for copies of an article that differ in a date, a counter or a list of links."""
         least = min(LONG_BLOCK, max((len(text) for text, _, _ in self.blocks), default=0) / 2)
@@ -179,27 +187,28 @@ class Page:
 
 
 def site_templates(table: DataFrame, html: str, url: str, key: str) -> DataFrame:
-    """(key, templates): for pages with site templates, the hashes of these subtrees."""
+    """(key, templates): for pages with site templates, the hashes of these subtrees.  Pages without a host share none."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, hosts, articles, trees = [], [], [], []
-            own_keys, own_hosts = batch.column(0), batch.column(1).to_pylist()
-            for i, body in enumerate(batch.column(2).to_pylist()):
-                page = Page(body or "")
-                found = set(page.subtrees().values())
-                keys.append(i)
-                hosts.append(own_hosts[i])
+            articles, trees, within = [], [], []
+            for body in batch.column(2):
+                page = Page(body.as_py() or "")
+                found, inner = page.subtrees(), page.within_article()
                 articles.append(page.article())
-                trees.append(list(found))
-            columns = [own_keys.take(pa.array(keys, pa.int64())), pa.array(hosts, pa.string()), pa.array(articles, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(trees, pa.list_(pa.int64()))], names=["key", "host", "article", "trees"])
+                trees.append(list(set(found.values())))
+                within.append(list({found[box] for box in inner}))
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (trees, within)]
+            columns = [batch.column(0), batch.column(1), pa.array(articles, pa.int64()), *lists]
+            yield pa.record_batch(columns, names=["key", "host", "article", "trees", "within"])
 
-    source = table.select(F.col(key).alias("key"), url_host(url).alias("host"), F.col(html).alias("html"))
+    source = table.select(F.col(key).alias("key"), url_host(url).alias("host"), F.col(html).alias("html")).where("host <> ''")
     kind = source.schema["key"].dataType.simpleString()
-    found = stored(source.mapInArrow(hashed, f"key {kind}, host string, article long, trees array<long>"), "subtrees")
-    trees = found.select("host", "article", F.explode("trees").alias("tree"))
-    common = trees.distinct().groupBy("host", "tree").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_ARTICLES).select("host", "tree")
+    found = stored(source.mapInArrow(hashed, f"key {kind}, host string, article long, trees array<long>, within array<long>"), "subtrees")
+    trees = found.select("host", "article", "within", F.explode("trees").alias("tree"))
+    trees = trees.groupBy("host", "tree", "article").agg(F.max(F.array_contains("within", F.col("tree"))).alias("within"))
+    common = trees.groupBy("host", "tree").agg(F.count("*").alias("n"), F.max("within").alias("within"))
+    common = common.where((F.col("n") >= LEAST_ARTICLES) & ~F.col("within")).select("host", "tree")
     held = found.select("key", "host", F.explode("trees").alias("tree")).join(common, ["host", "tree"])
     return stored(held.groupBy("key").agg(F.collect_set("tree").alias("templates")), "site-templates")
 
