@@ -116,10 +116,12 @@ def exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -
     suspects = stored(suspects.select("print").distinct(), "suspects")
     body = docs.select(F.coalesce(F.col(text), F.lit("")).alias("body"))
     compared = body.withColumn("print", F.xxhash64("body")).join(suspects, "print", "left_semi").groupBy("body").count()
-    equal = compared.where("count > 1").select(F.sha2("body", 256).alias("digest"))
+    equal = stored(compared.where("count > 1").select(F.sha2("body", 256).alias("digest")), "equal-texts")
+    copies, others = split_by_match(placed.select("key", "digest", "row"), equal, "digest")
     last = F.max(F.struct("key", "row")).alias("last")
-    groups = placed.join(equal, "digest").groupBy("digest").agg(last, F.count("*").alias("group_size"))
-    return placed.select("key", "digest", "row").join(stored(groups, "copies"), "digest", "left").select(
+    groups = copies.groupBy("digest").agg(last, F.count("*").alias("group_size")).join(equal, "digest", "left_semi")
+    found = copies.join(stored(groups, "copies"), "digest", "left")
+    return found.unionByName(others, allowMissingColumns=True).select(
         F.col("key").alias(key),
         F.when(F.col("last").isNull(), F.col("key")).otherwise(F.col("last.key")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
