@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tidysignal.llm.tables import documents, split_by_match, stored
+from tidysignal.llm.tables import documents, stored
+from tidysignal.operators.joins import split_by_match
 
 SPARE_BITS = 8  # one distinct text in 2 ** SPARE_BITS is suspected wrongly, and cleared by the comparison
 OWNED = 1 << 19  # fingerprints an owner gets, on average

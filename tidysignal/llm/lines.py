@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidysignal.llm.tables import documents, split_by_match, stored
+from tidysignal.llm.tables import documents, stored
+from tidysignal.operators.joins import split_by_match
 
 LEAST_DOCUMENTS = 3
 LEAST_CHARS = 20

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidysignal.llm.components import connected_components
-from tidysignal.llm.tables import add_from_text, documents, split_by_match, stored
+from tidysignal.llm.tables import add_from_text, documents, stored
+from tidysignal.operators.joins import split_by_match
 
 BITS = 64
 FANOUT = 8

@@ -75,25 +75,3 @@ def add_from_text(
             yield pa.RecordBatch.from_arrays(batch.columns[: len(keep)] + made, names=keep + new.names)
 
     return source.mapInArrow(add, StructType(source.schema.fields[: len(keep)] + new.fields))
-
-
-# A bit table tells "surely not" from "perhaps" at 8 MB whatever the input; a full one only lets more rows through.
-TABLE_BITS = 1 << 26
-PART_BITS = 1 << 15
-
-
-def split_by_match(rows: DataFrame, few: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """``rows`` in two parts: those whose ``key`` may occur in ``few``, and those whose surely does not.
-
-    The keys of ``few`` set bits in a table that every task gets, so rows
-    without a match need no shuffle.  A null key matches a null key.
-    """
-    bit = F.pmod(F.xxhash64(F.col(key)), F.lit(TABLE_BITS))
-    parts = few.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / PART_BITS).alias("__part"))
-    table = F.broadcast(parts.agg(F.bitmap_construct_agg(F.col("bit") % PART_BITS).alias("__bits")))
-    at = bit % PART_BITS
-    byte = F.conv(F.hex(F.substring("__bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    found = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
-    marked = rows.withColumn("__part", F.floor(bit / PART_BITS)).join(table, "__part", "left")
-    columns = [F.col(f"`{c}`") for c in rows.columns]
-    return marked.where(found).select(columns), marked.where(~found).select(columns)
