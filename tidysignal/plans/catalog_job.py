@@ -81,6 +81,23 @@ def updated_coverage_cache(spark: SparkSession, root: str, now: dt.datetime | No
     return CV.updated_cache(merged_coverage(spark, root, now, refresh), read_table(spark, root, "coverage_cache"))
 
 
+CATALOG_COLUMNS = [
+    "level", "entity_type", "entity_id", "entity_code", "entity_name", "iso2", "parent_country_id", "parent_country_name",
+    "attrs_json", "metric", "metric_name", "unit",
+]
+COVERAGE_TYPES = {
+    "coverage_min_ts": "bigint", "coverage_max_ts": "bigint", "coverage_min_utc": "timestamp", "coverage_max_utc": "timestamp",
+    "coverage_status": "string", "coverage_method": "string", "coverage_checked_at_utc": "timestamp", "coverage_source": "string",
+}
+
+
+def _with_coverage(product: DataFrame, coverage: DataFrame) -> DataFrame:
+    joined = product.join(coverage, CV.COVERAGE_KEY, "left")
+    joined = joined.withColumn("coverage_min_utc", F.timestamp_seconds("coverage_min_ts"))
+    joined = joined.withColumn("coverage_max_utc", F.timestamp_seconds("coverage_max_ts"))
+    return joined.select(*CATALOG_COLUMNS, *COVERAGE_TYPES)
+
+
 def build_entity_catalog(
     spark: SparkSession,
     root: str,
@@ -92,44 +109,22 @@ def build_entity_catalog(
     """Requested countries and their regions x all datasources, with names, parents, units and coverage."""
     now = now or as_of(spark, root)
     product = catalog_product(spark, root, limit, include_optional)
-    cov = merged_coverage(spark, root, now, refresh, product)
-    out = product.join(cov, CV.COVERAGE_KEY, "left")
-    return materialize(out.select(
-        "level",
-        "entity_type",
-        "entity_id",
-        "entity_code",
-        "entity_name",
-        "iso2",
-        "parent_country_id",
-        "parent_country_name",
-        "attrs_json",
-        "metric",
-        "metric_name",
-        "unit",
-        "coverage_min_ts",
-        "coverage_max_ts",
-        F.timestamp_seconds("coverage_min_ts").alias("coverage_min_utc"),
-        F.timestamp_seconds("coverage_max_ts").alias("coverage_max_utc"),
-        "coverage_status",
-        "coverage_method",
-        "coverage_checked_at_utc",
-        "coverage_source",
-    ))
+    return materialize(_with_coverage(product, merged_coverage(spark, root, now, refresh, product)))
+
+
+def chosen_catalog(
+    spark: SparkSession, root: str, include_optional: bool, regions: bool, coverage: bool, metrics: list[str] | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The catalog of the chosen levels and metrics, and the coverage cache to store after it (None without coverage)."""
+    product = catalog_product(spark, root, include_optional=include_optional)
+    product = product if regions else product.where(F.col("level") == "country")
+    product = product if metrics is None else product.where(F.col("metric").isin(metrics))
+    if not coverage:
+        return product.select(*CATALOG_COLUMNS, *[F.lit(None).cast(kind).alias(c) for c, kind in COVERAGE_TYPES.items()]), None
+    found = materialize(merged_coverage(spark, root, as_of(spark, root), False, product))
+    return _with_coverage(product, found), CV.updated_cache(found, read_table(spark, root, "coverage_cache"))
 
 
 def coverage_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Catalog rows per coverage status."""
     return CV.status_counts(build_entity_catalog(spark, root))
-
-
-def discovery_run(spark: SparkSession, root: str, out_dir: str, include_optional: bool = False) -> DataFrame:
-    """Full discovery: fail on missing codes, then write catalog and updated coverage cache."""
-    C.check_no_missing_countries(
-        C.missing_countries(read_table(spark, root, "requested_entities"), read_table(spark, root, "entity_pages"), include_optional)
-    )
-    now = as_of(spark, root)
-    catalog = build_entity_catalog(spark, root, now, include_optional=include_optional)
-    catalog.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/entity_catalog")
-    updated_coverage_cache(spark, root, now).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/coverage_cache")
-    return catalog

@@ -6,12 +6,15 @@ import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidysignal.operators import dedupe as D
 from tidysignal.operators import qa as Q
-from tidysignal.plans.catalog_job import as_of
 from tidysignal.plans.load_plan import plan_load_windows
 from tidysignal.plans.long_table import long_table
+from tidysignal.plans.panels import write_panels
+from tidysignal.plans.reports import qa_report_lines, write_report
+
+DATA_END = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)  # end of the loaded history, the usual run date
 
 
 def month_window(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
@@ -36,26 +39,25 @@ def check_month(year: int, month: int, run_date: dt.datetime, allow_current: boo
         raise ValueError(f"refusing the current month {year:04d}-{month:02d} (not closed yet)")
 
 
+def closing_month(month: str | None, run_date: dt.datetime, allow_current: bool = False) -> tuple[dt.datetime, dt.datetime]:
+    """Window of the month to close: ``month`` (YYYY-MM), by default the one before the run date."""
+    year, mon = (int(p) for p in month.strip().split("-")) if month else previous_month(run_date)
+    check_month(year, mon, run_date, allow_current)
+    return month_window(year, mon)
+
+
+def _long_of(spark: SparkSession, root: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    return long_table(spark, root, (int(start.timestamp()), int(end.timestamp())))
+
+
 def close_month(
-    spark: SparkSession,
-    root: str,
-    month: str | None = None,
-    allow_current: bool = False,
-    run_date: dt.datetime | None = None,
+    spark: SparkSession, root: str, month: str | None = None, allow_current: bool = False, run_date: dt.datetime = DATA_END
 ) -> DataFrame:
     """Long-table rows of one calendar month (default: the month before the run date).
 
     Only series overlapping the month are expanded, and only their points inside it.
     """
-    run_date = run_date or as_of(spark, root)
-    if month:
-        year, mon = (int(p) for p in month.strip().split("-"))
-    else:
-        year, mon = previous_month(run_date)
-    check_month(year, mon, run_date, allow_current)
-    start, end = month_window(year, mon)
-    window = (int(start.timestamp()), int(end.timestamp()))
-    return long_table(spark, root, window).select(*D.POINT_KEY, "value", "raw_file", "duplicate_key_count")
+    return _long_of(spark, root, *closing_month(month, run_date, allow_current))
 
 
 def closeout_run(
@@ -64,31 +66,34 @@ def closeout_run(
     out_dir: str,
     month: str | None = None,
     allow_current: bool = False,
+    load: bool = True,
     build: bool = True,
     qa: bool = True,
+    run_date: dt.datetime = DATA_END,
 ) -> dict[str, str]:
-    """Plan the month's loads, rebuild its long rows (partitioned by level) and rerun QA on them; steps can be skipped.
+    """Plan the month's loads, rebuild its long rows and panels and rerun QA on them; each step can be skipped.
 
-    QA is skipped whenever the build is.
+    ``<out_dir>/long`` holds all closed months, partitioned by ``month``: closing
+    one replaces its rows and leaves the others as they lie.  The other results
+    are in a folder of the month.  Without the build there is no QA.
     """
-    from tidysignal.plans.panels import write_panels
-
-    run_date = as_of(spark, root)
-    year, mon = (int(p) for p in month.split("-")) if month else previous_month(run_date)
-    check_month(year, mon, run_date, allow_current)
-    start, end = month_window(year, mon)
-    base = f"{out_dir.rstrip('/')}/{year:04d}-{mon:02d}"
-    written = {"load_plan": f"{base}/load_plan"}
-    plan_load_windows(spark, root, start, end, incremental=False).write.mode("overwrite").parquet(written["load_plan"])
+    start, end = closing_month(month, run_date, allow_current)
+    name = f"{start:%Y-%m}"
+    out, base = out_dir.rstrip("/"), f"{out_dir.rstrip('/')}/{name}"
+    written = {}
+    if load:
+        written["load_plan"] = f"{base}/load_plan"
+        plan_load_windows(spark, root, start, end, incremental=False).write.mode("overwrite").parquet(written["load_plan"])
     if not build:
         return written
-    long = long_table(spark, root, (int(start.timestamp()), int(end.timestamp())))
-    long.write.mode("overwrite").partitionBy("level").parquet(f"{base}/long")
-    written["long"] = f"{base}/long"
-    stored = spark.read.parquet(f"{base}/long")
-    write_panels(stored, f"{base}/panels")
+    written["long"] = f"{out}/long"
+    rows = _long_of(spark, root, start, end).withColumn("month", F.lit(name))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(written["long"])
+    stored = spark.read.schema(rows.schema).parquet(written["long"]).where(F.col("month") == name).drop("month")
     written["panels"] = f"{base}/panels"
+    write_panels(stored, written["panels"])
     if qa:
-        Q.series_qa(stored).write.mode("overwrite").parquet(f"{base}/qa_summary")
-        written["qa_summary"] = f"{base}/qa_summary"
+        written["qa_summary"], written["qa_report"] = f"{base}/qa_summary", f"{base}/qa_report"
+        Q.series_qa(stored).write.mode("overwrite").parquet(written["qa_summary"])
+        write_report(qa_report_lines(spark.read.parquet(written["qa_summary"])), written["qa_report"])
     return written

@@ -51,6 +51,11 @@ def missing_countries(spark: SparkSession, root: str, include_optional: bool = F
     )
 
 
+def check_requested_countries(spark: SparkSession, root: str, include_optional: bool = False) -> None:
+    """Stop with the list of requested codes that the listing lacks, if there are any."""
+    C.check_no_missing_countries(missing_countries(spark, root, include_optional))
+
+
 def discovered_entities(
     spark: SparkSession, root: str, limit: int | None = None, include_optional: bool = False
 ) -> tuple[DataFrame, DataFrame]:

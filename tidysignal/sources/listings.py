@@ -53,16 +53,21 @@ def _json_string(k: Column) -> Column:
     return F.concat(F.lit('"'), escaped, F.lit('"'))
 
 
-def attrs_json(attrs: Column) -> Column:
-    """Attributes as key-sorted JSON with ', ' and ': ' separators, ASCII only; {} when not an object.
+# Texts and other tokens since the last separator, then the next ',' or ':' of compact JSON.
+UP_TO_SEPARATOR = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^",:]++)*+)([,:])'
 
-    Member values are written compactly (nested objects inside attributes keep
-    their compact form).
-    """
+
+def _spaced(json: Column) -> Column:
+    """Compact JSON with a blank after each separator."""
+    return F.regexp_replace(json, UP_TO_SEPARATOR, "$1$2 ")
+
+
+def attrs_json(attrs: Column) -> Column:
+    """Attributes as key-sorted JSON with ', ' and ': ' separators, ASCII only; {} when not an object."""
     obj = V.as_object(attrs)
     members = F.transform(
         F.map_entries(obj),
-        lambda e: F.concat(_json_string(e["key"]), F.lit(": "), F.coalesce(F.to_json(e["value"]), F.lit("null"))),
+        lambda e: F.concat(_json_string(e["key"]), F.lit(": "), F.coalesce(_spaced(F.to_json(e["value"])), F.lit("null"))),
     )
     text = F.concat(F.lit("{"), F.array_join(members, ", "), F.lit("}"))
     return F.when(obj.isNull(), F.lit("{}")).otherwise(T.escape_non_ascii(text))
