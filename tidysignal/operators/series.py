@@ -100,8 +100,11 @@ def with_series(parsed: DataFrame) -> DataFrame:
 
     Expressions find them in documents of the usual shape.  Only the bodies of
     the others, with deep wrappers or objects of several members around their
-    series, are sent to Python, which walks them to any depth.
+    series, are sent to Python, which walks them to any depth.  A table that
+    has its series already, such as the stored landing zone, is left as it is.
     """
+    if "all_series" in parsed.columns:
+        return parsed
 
     def walk(bodies: pd.Series) -> pd.Series:
         return bodies.map(series_texts, na_action="ignore")
@@ -166,6 +169,21 @@ def find_series_objects(parsed: DataFrame) -> DataFrame:
     )
 
 
+def series_period(all_series: Column) -> tuple[Column, Column]:
+    """First and last point time in epoch seconds over the series of a document with step > 0; null without points."""
+    spans = F.transform(
+        F.filter(all_series, lambda s: _int_or_zero(s, "step") > 0),
+        lambda s: F.struct(
+            _int_or_zero(s, "from").alias("first"),
+            _int_or_zero(s, "step").alias("step"),
+            F.coalesce(F.size(V.as_array(V.member(s, "values"))), F.lit(0)).alias("n"),
+        ),
+    )
+    spans = F.filter(spans, lambda s: s["n"] > 0)
+    last = F.transform(spans, lambda s: s["first"] + (s["n"] - 1) * s["step"])
+    return F.array_min(F.transform(spans, lambda s: s["first"])), F.array_max(last)
+
+
 def _int_or_zero(series: Column, key: str) -> Column:
     return F.coalesce(V.as_bigint(V.member(series, key)), F.lit(0).cast("bigint"))
 

@@ -20,12 +20,14 @@ from tidysignal.operators import enrich as E
 from tidysignal.operators import expand as X
 from tidysignal.operators import series as S
 from tidysignal.plans.discovery import entity_metadata, parse_datasource_listing
+from tidysignal.session import state_folder
+from tidysignal.sources import landing_zone as LZ
 from tidysignal.sources import payloads as P
 from tidysignal.sources.tables import read_table
 
 
-def parsed_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return P.parsed_payloads(P.read_payload_table(spark, root))
+def parsed_payloads(spark: SparkSession, root: str, period: tuple[int, int] | None = None) -> DataFrame:
+    return LZ.landed_documents(spark, root, period)
 
 
 def scan_payload_files(spark: SparkSession, root: str) -> DataFrame:
@@ -38,11 +40,15 @@ def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
     return P.quarantine_bad_payloads(P.read_payload_table(spark, root))
 
 
-def compact_landing_zone(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed raw table: window, parse status and number of series per payload file."""
-    parsed = S.with_series(parsed_payloads(spark, root))
+def compact_landing_zone(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the parsed landing zone; returns window, parse status and number of series per payload file.
+
+    Written to ``<root>/parsed_payloads.parquet``, jobs over payloads read it
+    from then on.  By default it goes to a new folder of the run.
+    """
+    zone = LZ.write_zone(P.read_payload_table(spark, root), out or f"{state_folder(spark, 'landing-zone')}/{LZ.ZONE}.parquet")
     n_series = F.when(F.col("is_object"), F.size("all_series")).otherwise(F.lit(0))
-    return parsed.select(
+    return zone.select(
         "raw_file",
         "landed_at",
         "raw_window_start_ts",
@@ -128,7 +134,7 @@ def point_rows(spark: SparkSession, root: str, window: tuple | None = None, payl
     outside it before they are expanded.  ``payloads`` replaces the landed table
     (for incremental batches).
     """
-    source = P.parsed_payloads(payloads) if payloads is not None else parsed_payloads(spark, root)
+    source = P.parsed_payloads(payloads) if payloads is not None else parsed_payloads(spark, root, window)
     series = S.series_with_headers(source)
     if window is not None:
         lo, hi = window
