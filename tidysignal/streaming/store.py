@@ -30,7 +30,8 @@ class StoredTable:
 
     ``merge`` turns the rows of several batches (column ``batch``) into those of
     the table and keeps the latest batch in ``batch``.  It must not matter
-    whether it gets all batches at once or its own result and the later ones.
+    whether it gets all batches at once or its own result and the later ones,
+    and it must leave the rows of a single batch as they are.
     """
 
     spark: SparkSession
@@ -51,34 +52,35 @@ class StoredTable:
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of a batch, in place of those of an earlier attempt."""
         if batch > self.merged_up_to():
-            rows.write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/batches/batch={batch}")
+            rows.hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/batches/batch={batch}")
 
     def batch_rows(self, after: int, upto: int | None = None) -> DataFrame:
         """The rows of the batches from ``after`` (exclusive) to ``upto``; the folders of others are not read."""
         rows = self._read("batches").where(F.col("batch") > after)
         return rows if upto is None else rows.where(F.col("batch") <= upto)
 
-    def _parts(self, upto: int | None) -> tuple[DataFrame | None, DataFrame | None]:
+    def _parts(self, upto: int | None) -> tuple[DataFrame | None, DataFrame]:
         """The merged table without the partitions that later batches touch, and these after merging."""
-        done = self.merged_up_to()
-        recent = self.batch_rows(done, upto)
-        touched = [r.part for r in recent.select("part").distinct().collect()]  # at most one for each partition
-        if not path_exists(self.spark, f"{self.path}/merged"):
-            return None, self.merge(recent)
-        merged = self._read("merged")
-        if not touched:
-            return merged, None
-        held = merged.where(F.col("part").isin(touched))
-        marks = F.broadcast(held.groupBy("part").agg(F.max("batch").alias("mark")))
-        waiting = recent.join(marks, "part", "left").where(F.col("mark").isNull() | (F.col("batch") > F.col("mark"))).drop("mark")
-        return merged.where(~F.col("part").isin(touched)), self.merge(held.unionByName(waiting))
+        recent = self.batch_rows(self.merged_up_to(), upto)
+        # At most one row for each partition of the table.
+        batches = {r.part: r.n for r in recent.groupBy("part").agg(F.count_distinct("batch").alias("n")).collect()}
+        quiet, held, marks = None, None, []
+        if path_exists(self.spark, f"{self.path}/merged"):
+            merged = self._read("merged")
+            quiet, held = merged.where(~F.col("part").isin(*batches)), merged.where(F.col("part").isin(*batches))
+            marks = [tuple(r) for r in held.groupBy("part").agg(F.max("batch")).collect()]
+        alone = F.col("part").isin(batches.keys() - {part for part, _ in marks} - {part for part, n in batches.items() if n > 1})
+        single, several = recent.where(alone), recent.where(~alone)
+        if marks:
+            known = F.broadcast(self.spark.createDataFrame(marks, "part string, mark int"))
+            waiting = several.join(known, "part", "left").where(F.col("mark").isNull() | (F.col("batch") > F.col("mark"))).drop("mark")
+            several = held.unionByName(waiting)
+        return quiet, single.unionByName(self.merge(several))
 
     def rows(self, upto: int | None = None) -> DataFrame:
         """The table after the last batch, or after ``upto`` if no later one is merged."""
         quiet, changed = self._parts(upto)
-        if quiet is None or changed is None:
-            return changed if quiet is None else quiet
-        return quiet.unionByName(changed)
+        return changed if quiet is None else quiet.unionByName(changed)
 
     def merge_batches(self) -> None:
         """Merge all batches so far into the table, replacing only the partitions they touch."""
