@@ -130,13 +130,15 @@ def filter_urls(table: DataFrame, url: str = "url", rules: dict[str, str] = RULE
     parts = parts.withColumn("shape", url_shape(url))
     accepted = F.count(F.when(F.col("rule").isin(allowed), 1)).alias("accepted")
     rejected = F.count(F.when(~F.col("rule").isin(allowed), 1)).alias("rejected")
-    shapes = stored(parts.groupBy("shape").agg(accepted, rejected), "url-shapes")
+    shapes = parts.groupBy("shape").agg(accepted, rejected).withColumn("number", F.monotonically_increasing_id())
+    shapes = stored(shapes, "url-shapes")
     held_out = F.pmod(F.xxhash64("shape"), F.lit(5)) == 0
     examples = shapes.where("accepted + rejected > 0")
     model = model_differences(examples.where(~held_out))
-    summed = _grams(shapes.select("shape")).join(model, "gram").groupBy("shape").agg(F.sum("gain").alias("gain"))
+    grams = _grams(shapes.select("number", "shape")).select("number", "gram")  # a long URL must not travel with each of its runs
+    summed = grams.join(model, "gram").groupBy("number").agg(F.sum("gain").alias("gain"))
     score = (F.coalesce("gain", F.lit(0.0)) / F.length("shape")).alias("score")
-    scored = stored(shapes.join(summed, "shape", "left").select("shape", "accepted", "rejected", score), "url-scores")
+    scored = stored(shapes.join(summed, "number", "left").select("shape", "accepted", "rejected", score), "url-scores")
     threshold = best_threshold(scored.where("accepted + rejected > 0").where(held_out))
     judged = F.when(F.col("score") >= threshold, "allow").otherwise("block")
     by_rule = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules.items()], judged)
