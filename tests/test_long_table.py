@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.payload_cases import EXPECTED, case_payloads
-from tests.tables import write_tables
+from tests.payload_cases import EXPECTED, POINT_CASES, case_payloads, envelope, series
+from tests.tables import T0, write_tables
 from tidysignal.operators import dedupe as D
 from tidysignal.plans import long_table as LT
 
@@ -86,3 +86,32 @@ def test_long_table_on_odd_tables(spark, data_root):
     rows = long.count()
     assert rows > 0
     assert long.where("duplicate_key_count < 1").count() == 0
+
+
+@pytest.fixture(scope="module")
+def months(spark, tmp_path_factory):
+    """Files that cover parts of three months and overlap; the series are made up for the test."""
+    day, start = 86_400, 1_769_500_000
+    bodies = [
+        envelope([[series(POINT_CASES * 4, datasource="m", step=day, start=start + i * 20 * day, code=code, etype=level)]])
+        for i in range(3) for code, level in (("GH", "country"), ("9", "region"))
+    ]
+    rows = [(i, f"country/m/GH/{i}_99.json", T0, body) for i, body in enumerate(bodies)]
+    return write_tables(spark, str(tmp_path_factory.mktemp("months")), rows)
+
+
+def test_series_over_several_months_keep_their_points(spark, months):
+    whole = D.dedupe_long_keys(LT.point_rows(spark, months))
+    dealt = LT.build_long_table(spark, months)
+    assert dealt.columns == whole.columns
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, whole.collect()))
+    assert dealt.where("duplicate_key_count > 1").count() > 0
+
+
+@pytest.mark.parametrize("job", [LT.build_long_table])
+def test_points_are_not_shuffled(spark, months, job):
+    """Packed series move, points do not: no exchange is dealt by time."""
+    plan = job(spark, months)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("month#" in line for line in dealt)
+    assert not any("timestamp_utc#" in line or "day#" in line for line in dealt)
