@@ -108,7 +108,7 @@ def test_series_over_several_months_keep_their_points(spark, months):
     assert dealt.where("duplicate_key_count > 1").count() > 0
 
 
-@pytest.mark.parametrize("job", [LT.build_long_table])
+@pytest.mark.parametrize("job", [LT.build_long_table, LT.collapse_exact_duplicates])
 def test_points_are_not_shuffled(spark, months, job):
     """Packed series move, points do not: no exchange is dealt by time."""
     plan = job(spark, months)._jdf.queryExecution().executedPlan().toString()

@@ -55,7 +55,7 @@ def collapse_exact_duplicates(rows: DataFrame) -> DataFrame:
     All copies of a row sit in the task that read their file, so the map-side
     partial aggregation already collapses them before the shuffle.
     """
-    return rows.groupBy(*LONG_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    return rows.groupBy(*LONG_COLUMNS, *dealt_by(rows)).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def winner_order() -> F.Column:
