@@ -18,8 +18,9 @@ def value_versions(rows: DataFrame) -> DataFrame:
     value differs from the one before.
     """
     first_of_last = F.struct((-F.col("payload_id")).alias("newest"), *D.ORDINAL)
-    landed = rows.groupBy(*D.POINT_KEY, "landed_at").agg(F.min_by(F.struct("value", "raw_file"), first_of_last).alias("own"))
-    in_time = Window.partitionBy(*D.POINT_KEY).orderBy("landed_at")
+    key = [*D.POINT_KEY, *D.dealt_by(rows)]
+    landed = rows.groupBy(*key, "landed_at").agg(F.min_by(F.struct("value", "raw_file"), first_of_last).alias("own"))
+    in_time = Window.partitionBy(*key).orderBy("landed_at")
     same = (F.row_number().over(in_time) > 1) & F.col("own.value").eqNullSafe(F.lag("own.value").over(in_time))
     versions = landed.withColumn("same", same).where("not same")
     return versions.select(
@@ -33,7 +34,7 @@ def value_versions(rows: DataFrame) -> DataFrame:
 
 def build_value_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the history of all points, partitioned by level, and return it; ``known_until`` is null for current values."""
-    history = value_versions(point_rows(spark, root))
+    history = value_versions(point_rows(spark, root, by_month=True))
     out = out or f"{state_folder(spark, 'history')}/value_history"
     history.write.mode("overwrite").partitionBy("level").parquet(out)
     return spark.read.schema(history.schema).parquet(out).select(history.columns)
