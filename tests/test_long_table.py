@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.payload_cases import EXPECTED, POINT_CASES, case_payloads, envelope, series
 from tests.tables import T0, write_tables
 from tidysignal.operators import dedupe as D
+from tidysignal.operators.day_stats import day_stats
 from tidysignal.plans import daily, panels
 from tidysignal.plans import long_table as LT
 
@@ -109,7 +110,13 @@ def test_series_over_several_months_keep_their_points(spark, months):
     assert dealt.where("duplicate_key_count > 1").count() > 0
 
 
-@pytest.mark.parametrize("job", [LT.build_long_table, LT.collapse_exact_duplicates, panels.build_region_panel, daily.daily_signal_stats])
+def qa_days(spark, root):
+    return day_stats(LT.long_by_month(spark, root))
+
+
+@pytest.mark.parametrize("job", [
+    LT.build_long_table, LT.collapse_exact_duplicates, panels.build_region_panel, daily.daily_signal_stats, qa_days,
+])
 def test_points_are_not_shuffled(spark, months, job):
     """Packed series move, points do not: no exchange is dealt by time."""
     plan = job(spark, months)._jdf.queryExecution().executedPlan().toString()
