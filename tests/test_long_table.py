@@ -11,6 +11,7 @@ from tidysignal.operators import dedupe as D
 from tidysignal.operators.day_stats import day_stats
 from tidysignal.plans import daily, panels
 from tidysignal.plans import long_table as LT
+from tidysignal.plans.outages import signal_days
 
 
 @pytest.fixture(scope="module")
@@ -114,8 +115,12 @@ def qa_days(spark, root):
     return day_stats(LT.long_by_month(spark, root))
 
 
+def outage_days(spark, root):
+    return signal_days(LT.long_by_month(spark, root))
+
+
 @pytest.mark.parametrize("job", [
-    LT.build_long_table, LT.collapse_exact_duplicates, panels.build_region_panel, daily.daily_signal_stats, qa_days,
+    LT.build_long_table, LT.collapse_exact_duplicates, panels.build_region_panel, daily.daily_signal_stats, qa_days, outage_days,
 ])
 def test_points_are_not_shuffled(spark, months, job):
     """Packed series move, points do not: no exchange is dealt by time."""
