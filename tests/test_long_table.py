@@ -12,6 +12,7 @@ from tidysignal.operators.day_stats import day_stats
 from tidysignal.plans import daily, panels
 from tidysignal.plans import long_table as LT
 from tidysignal.plans.outages import signal_days
+from tidysignal.plans.publish import packed_days
 
 
 @pytest.fixture(scope="module")
@@ -119,8 +120,12 @@ def outage_days(spark, root):
     return signal_days(LT.long_by_month(spark, root))
 
 
+def published_days(spark, root):
+    return packed_days(LT.long_by_month(spark, root))
+
+
 @pytest.mark.parametrize("job", [
-    LT.build_long_table, LT.collapse_exact_duplicates, panels.build_region_panel, daily.daily_signal_stats, qa_days, outage_days,
+    LT.build_long_table, LT.collapse_exact_duplicates, panels.build_region_panel, daily.daily_signal_stats, qa_days, outage_days, published_days,
 ])
 def test_points_are_not_shuffled(spark, months, job):
     """Packed series move, points do not: no exchange is dealt by time."""
