@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.payload_cases import EXPECTED, POINT_CASES, case_payloads
 from tests.tables import write_tables
+from tidysignal.functions import variant as V
 from tidysignal.plans import long_table as LT
 
 
@@ -93,3 +95,26 @@ def test_deep_nesting(spark, tmp_path):
     assert [(r.series_pos, r.entity_code) for r in found] == [(0, "D1")]
     flags = [r.has_data for r in LT.point_has_data(spark, deep_root).orderBy("point_pos").collect()]
     assert flags == [False, True, False, False, True]
+
+
+def test_jobs_compute_only_the_columns_they_use(spark, tmp_path):
+    """Counting the items of points needs neither labels nor the JSON of dimensions."""
+    root = write_tables(spark, str(tmp_path), case_payloads())
+    places = LT.expanded_points(spark, root).select("point_pos", "item_pos", "key_pos")
+
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    for step, job in (("array_join", LT.variant_labels), ("StructsToJson", LT.dimension_json)):
+        assert step in plan(job(spark, root)) and step not in plan(places)
+    assert places.count() == LT.expanded_points(spark, root).count()
+
+
+def test_type_text_tells_whether_lists_hold_data(spark):
+    cases = {
+        "[null, 1]": True, "[true]": True, "[1.5, 2]": True, '["7"]': False, "[null]": False, "[{}]": False, '[{"a": null}]': True,
+        '[{}, "x"]': False, '["x", 3]': True, "[[], [null]]": False, "[[], [0]]": True, '[{}, {">": null}]': True, '{">": null}': True, "{}": False,
+    }
+    rows = spark.createDataFrame(list(cases.items()), "text string, expected boolean")
+    found = rows.select("text", V.has_data(F.parse_json("text")).alias("found")).collect()
+    assert {r.text: r.found for r in found} == cases
