@@ -37,11 +37,14 @@ def resolve_window_bounds(
     level: str = "both",
     metrics: list[str] | None = None,
     limit_entities: int | None = None,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
-    """Period to load per target, from parameters, checkpoint and coverage."""
+    """Period to load per target, from parameters, checkpoint and coverage; ``targets`` are selected unless given."""
     end = end or as_of(spark, root)
     last = materialize(last_processed(spark, root)) if incremental else None
-    return W.resolve_bounds(select_targets(spark, root, level, metrics, limit_entities), last, start, end, incremental)
+    if targets is None:
+        targets = select_targets(spark, root, level, metrics, limit_entities)
+    return W.resolve_bounds(targets, last, start, end, incremental)
 
 
 def tile_months(spark: SparkSession, root: str, incremental: bool = False) -> DataFrame:
@@ -80,17 +83,20 @@ def plan_load_windows(
     incremental: bool = True,
     overwrite: bool = False,
     max_response_bytes: int = 5_000_000,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
     """Dry-run load plan: every attempted window with its grain and status.
 
     ``grain`` (month, week or day) is the length of the first windows tried; an
     incremental plan starts each target behind its last loaded point.
+    ``targets`` are selected by ``level``, ``metrics`` and ``limit_entities`` unless given.
     """
-    bounds = resolve_window_bounds(spark, root, start, end, incremental, level, metrics, limit_entities)
+    bounds = materialize(resolve_window_bounds(spark, root, start, end, incremental, level, metrics, limit_entities, targets))
     payloads, request_log = read_table(spark, root, "payloads"), read_table(spark, root, "request_log")
     return W.plan_windows(bounds, payloads, request_log, overwrite, max_response_bytes, grain)
 
 
 def load_counters(spark: SparkSession, root: str, dry_run: bool = True) -> DataFrame:
     """The six counters of a load run over the plan."""
-    return W.load_counters(select_targets(spark, root), plan_load_windows(spark, root), dry_run)
+    targets = materialize(select_targets(spark, root))  # once: it reads every payload
+    return W.load_counters(targets, plan_load_windows(spark, root, targets=targets), dry_run)
