@@ -15,6 +15,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -126,7 +127,7 @@ class Borders(dict):
         )
         if len(self) >= REMEMBERED:
             self.clear()
-        self[pair] = stands
+        self[intern(pair[0]), intern(pair[1])] = stands  # one string for all pairs of a token
         return stands
 
 

@@ -17,6 +17,9 @@ from tidysignal.sources.tables import read_table
 # A word is a run of characters other than ASCII white space, as bytes.split() cuts it.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Text that a task holds as Python strings at a time, together with what is made from it.
+PORTION_BYTES = 4 << 20
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``documents`` table under ``tables_dir``."""
@@ -50,6 +53,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def portions(batch: pa.RecordBatch, at: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut into parts of equally many rows, with some PORTION_BYTES in column ``at`` each."""
+    rows = max(1, batch.num_rows * PORTION_BYTES // max(PORTION_BYTES, batch.column(at).nbytes))
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)
+
+
 def add_from_text(
     docs: DataFrame,
     text: str,
@@ -71,7 +81,8 @@ def add_from_text(
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute([t or "" for t in batch.column(at).to_pylist()])
-            yield pa.RecordBatch.from_arrays(batch.columns[: len(keep)] + made, names=keep + new.names)
+            for part in portions(batch, at):
+                made = compute([t or "" for t in part.column(at).to_pylist()])
+                yield pa.RecordBatch.from_arrays(part.columns[: len(keep)] + made, names=keep + new.names)
 
     return source.mapInArrow(add, StructType(source.schema.fields[: len(keep)] + new.fields))
