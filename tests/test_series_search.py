@@ -40,3 +40,23 @@ def test_nan_is_data_without_a_value(spark):
     assert [r.has_data for r in S.point_has_data(docs).orderBy("point_pos").collect()] == [True, False, True, True, True]
     rows = X.expand_points(S.explode_points(S.series_with_headers(docs))).orderBy("point_pos").collect()
     assert [(r.point_pos, r.metric, r.value) for r in rows] == [(0, "m", None), (1, "m", None), (2, "m", None), (3, "m", 2.5), (4, "m__k", None)]
+
+
+def test_lists_of_series_with_and_without_points(spark):
+    """Series count whatever their values are; an object that lacks a key does not, and its neighbours stay."""
+    def made_up(code, values):
+        return {"entityType": "country", "entityCode": code, "datasource": "d", "from": 0, "until": 0, "step": 60, "values": values}
+
+    lacking = {"entityType": "country", "entityCode": "X"}
+    shapes = [
+        [[made_up("A", [1, None]), made_up("B", [])], [made_up("C", None)], []],
+        [[made_up("A", [None])], [lacking, made_up("B", {"v": 1})], made_up("C", "text")],
+        [],
+        [None, [made_up("A", [[2]])]],
+    ]
+    rows = [(i, f"country/d/A/{i}_9.json", None, json.dumps({"data": data})) for i, data in enumerate(shapes)]
+    payloads = spark.createDataFrame(rows, "payload_id bigint, raw_file string, landed_at timestamp, body string")
+    heads = S.series_headers(P.parsed_payloads(payloads)).orderBy("payload_id", "series_pos").collect()
+    assert [(r.payload_id, r.entity_id, r.n_values) for r in heads] == [
+        (0, "A", 2), (0, "B", 0), (0, "C", 0), (1, "A", 1), (1, "B", 0), (1, "C", 0), (3, "A", 1),
+    ]
